@@ -58,6 +58,7 @@ class KeyedTable:
         keys: list[str],
         snapshot: DataFrame | None = None,
         partition: tuple[str, Column] | None = None,
+        spread: int = 1,
     ):
         self.spark = spark
         self.path = path
@@ -66,6 +67,14 @@ class KeyedTable:
         self.snapshot = snapshot
         self.columns = [f.name for f in schema.fields]
         self.partition = partition
+        self.spread = spread
+        self._ensure()
+
+    def _ensure(self) -> None:
+        """Create the appended part if it does not exist yet, as ``CREATE
+        TABLE IF NOT EXISTS``: appending no rows leaves one empty file that
+        carries the schema and changes nothing else."""
+        self.spark.createDataFrame([], self._stored_schema()).write.mode("append").parquet(self.path)
 
     def _stored_schema(self) -> StructType:
         if self.partition is None:
@@ -101,7 +110,15 @@ class KeyedTable:
             rows = rows.withColumn(name, expr)
         rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         if self.partition is not None:
+            # one writer task per partition value keeps appends to one file
+            # per month; a micro-batch is bounded by the trigger, bulk loads
+            # spread hot months with ``spread``
+            part = F.col(self.partition[0])
             rows = rows.withColumn(self.partition[0], self.partition[1])
+            if self.spread > 1:
+                rows = rows.repartition(part, F.pmod(F.xxhash64(*self.keys), F.lit(self.spread)))
+            else:
+                rows = rows.repartition(part)
         seen = Observation()
         rows = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
         writer = rows.write.mode("append")
