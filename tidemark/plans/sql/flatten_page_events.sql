@@ -5,7 +5,7 @@ WITH pg AS (
 ),
 els AS (
     SELECT page_id, fetched_at, CAST(i AS INTEGER) AS position, json_extract(body, '$[' || i || ']') AS e
-    FROM pg, range(json_array_length(body)) t(i)
+    FROM pg, range(CAST(json_array_length(body) AS BIGINT)) t(i)
 ),
 flat AS (
     SELECT page_id, fetched_at, position,
