@@ -70,12 +70,17 @@ def window_counts(messages: DataFrame, exact: bool = True, size: str = "10 minut
     return count_windows(timed_messages(messages, size), exact).orderBy("window_start")
 
 
+def slot_maxima(timed: DataFrame, seconds: int = 30) -> DataFrame:
+    """The greatest event time of each trigger slot holding timed messages."""
+    return timed.groupBy(arrival_slot("received_at", seconds).alias("slot")).agg(
+        F.max("event_created_at").alias("slot_max")
+    )
+
+
 def slot_watermarks(timed: DataFrame, delay: str = "10 minutes", seconds: int = 30) -> DataFrame:
     """Per trigger slot holding timed messages: the watermark in force
     before that slot's batch (null for the first)."""
-    per_slot = timed.groupBy(arrival_slot("received_at", seconds).alias("slot")).agg(
-        F.max("event_created_at").alias("slot_max")
-    )
+    per_slot = slot_maxima(timed, seconds)
     per_slot = per_slot.withColumn("day", F.floor(F.col("slot") / SLOTS_PER_DAY))
     in_day = Window.partitionBy("day").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     per_slot = per_slot.withColumn("prior_in_day", F.max("slot_max").over(in_day))
@@ -114,6 +119,7 @@ def stream_replay(
     """The windows the live stream emits: on-time messages only, windows
     whose end the final watermark has reached."""
     timed = timed_messages(messages, size)
-    final_mark = timed.select(F.max("event_created_at")).scalar() - _interval(delay)
+    # taken from the per-slot maxima, whose shuffle the watermarks reuse
+    final_mark = slot_maxima(timed, seconds).select(F.max("slot_max")).scalar() - _interval(delay)
     on_time = with_lateness(timed, delay, seconds).where(~F.col("late"))
     return count_windows(on_time, exact).where(F.col("window_end") <= final_mark)
