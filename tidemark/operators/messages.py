@@ -135,8 +135,7 @@ def _first_copy_accounting(messages: DataFrame, log: DataFrame, bucket: Column)
     firsts = (
         d.where(F.col("reason").isNull())
         .groupBy("event_id")
-        .agg(F.min(F.struct("message_id", "bucket")).alias("f"))
-        .select("event_id", F.col("f.bucket").alias("bucket"))
+        .agg(F.min_by("bucket", "message_id").alias("bucket"))
     )
     known = stored_ids(log).join(firsts.select("event_id"), "event_id", "left_semi").withColumn(
         "stored", F.lit(True)

@@ -78,18 +78,31 @@ def slot_maxima(timed: DataFrame, seconds: int = 30) -> DataFrame:
 
 
 def slot_watermarks(timed: DataFrame, delay: str = "10 minutes", seconds: int = 30) -> DataFrame:
-    """Per trigger slot holding timed messages: the watermark in force
-    before that slot's batch (null for the first)."""
-    per_slot = slot_maxima(timed, seconds)
-    per_slot = per_slot.withColumn("day", F.floor(F.col("slot") / SLOTS_PER_DAY))
-    in_day = Window.partitionBy("day").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    per_slot = per_slot.withColumn("prior_in_day", F.max("slot_max").over(in_day))
-    per_day = per_slot.groupBy("day").agg(F.max("slot_max").alias("day_max"))
-    across = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    per_day = per_day.select("day", F.max("day_max").over(across).alias("prior_days"))
-    return per_slot.join(per_day, "day").select(
+    """Per trigger slot holding timed messages: ``watermark``, in force
+    before that slot's batch (null for the first), and ``final_mark``, the
+    watermark after the last batch.
+
+    The running maximum is taken within each day of slots (one window
+    partition per day) and across days over one row per day, all derived
+    from a single aggregation of the topic."""
+    per_slot = slot_maxima(timed, seconds).withColumn("day", F.floor(F.col("slot") / SLOTS_PER_DAY))
+    by_day = Window.partitionBy("day")
+    slots = per_slot.select(
+        "slot",
+        "day",
+        F.max("slot_max").over(by_day.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)).alias("prior_in_day"),
+        F.max("slot_max").over(by_day).alias("day_max"),
+    )
+    days = slots.groupBy("day").agg(F.max("day_max").alias("day_max"))
+    days = days.select(
+        "day",
+        F.max("day_max").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)).alias("prior_days"),
+        F.max("day_max").over(Window.partitionBy()).alias("last_time"),
+    )
+    return slots.join(days, "day").select(
         "slot",
         (F.greatest("prior_in_day", "prior_days") - _interval(delay)).alias("watermark"),
+        (F.col("last_time") - _interval(delay)).alias("final_mark"),
     )
 
 
@@ -119,7 +132,6 @@ def stream_replay(
     """The windows the live stream emits: on-time messages only, windows
     whose end the final watermark has reached."""
     timed = timed_messages(messages, size)
-    # taken from the per-slot maxima, whose shuffle the watermarks reuse
-    final_mark = slot_maxima(timed, seconds).select(F.max("slot_max")).scalar() - _interval(delay)
-    on_time = with_lateness(timed, delay, seconds).where(~F.col("late"))
-    return count_windows(on_time, exact).where(F.col("window_end") <= final_mark)
+    rows = with_lateness(timed, delay, seconds)
+    emitted = rows.where(~F.col("late") & (F.col("window_end") <= F.col("final_mark")))
+    return count_windows(emitted, exact)

@@ -25,6 +25,15 @@ def flatten_page_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stateful_page_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event id's first appearance across the landed pages, as the page
+    ingest stream keeps it in its published table."""
+    folder = run_folder(spark, "page-dedup")
+    published = publish_pages(spark, data_dir, folder).read()
+    return published.select("event_id", "page_id", "position", "fetched_at")
+
+
+def first_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same answer as a plain batch job over the pages table."""
     return pg.stateful_page_dedup(api_pages(spark, data_dir))
 
 
