@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import growth as g
 from tidemark.operators import reports
 from tidemark.plans import growth as jobs
-from tidemark.plans import reference_sql
+from tidemark.plans import expected_sql
 from tidemark.schemas import EVENT_LOG
 
 from tests.conftest import assert_matches_sql, rows_of
@@ -147,10 +147,10 @@ def test_month_close_matches_full(spark, sf01):
     ],
 )
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_expected_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, data_dir)
-    assert_matches_sql(df, data_dir, reference_sql(name), ordered=name == "monthly_growth_summary")
+    assert_matches_sql(df, data_dir, expected_sql(name), ordered=name == "monthly_growth_summary")
 
 
 def test_approx_active_users_within_error(spark, sf01):

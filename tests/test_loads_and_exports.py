@@ -176,9 +176,9 @@ def test_window_counts_and_replay(spark, sf01):
 
 
 def open_sql(name):
-    from tidemark.plans import reference_sql
+    from tidemark.plans import expected_sql
 
-    return reference_sql(name)
+    return expected_sql(name)
 
 
 def _n(v):

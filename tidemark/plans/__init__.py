@@ -10,7 +10,7 @@ return what they wrote, read back.
 from pathlib import Path
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL stating what the job of that name returns, over views
     named after the tables; used to test the Spark jobs."""
     return (Path(__file__).parent / "sql" / f"{name}.sql").read_text()
