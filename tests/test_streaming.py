@@ -16,7 +16,7 @@ from tidemark.sources.tables import KeyedTable
 from tidemark.streaming.ingest import QUARANTINE, start_log_ingest
 from tidemark.streaming.pages import PUBLISHED, start_page_ingest
 from tidemark.streaming.sources import read_pages, read_topic
-from tidemark.streaming.windows import start_window_stream
+from tidemark.streaming.windows import late_rows, start_window_stream
 
 from tests.streams import land_messages, land_pages, message, new_folder
 
@@ -71,6 +71,7 @@ def run_windows(spark, topic, windows, checkpoint):
     )
     q.awaitTermination()
     assert q.exception() is None
+    return q
 
 
 def run_ingest(spark, topic, events, checkpoint, quarantine=None):
@@ -89,8 +90,9 @@ def test_window_stream_lateness(spark):
     folder = new_folder(spark, "windows")
     land_messages(f"{folder}/topic", BATCHES)
     windows = KeyedTable(spark, f"{folder}/windows", WINDOWS, ["window_start", "window_end"])
-    run_windows(spark, f"{folder}/topic", windows, f"{folder}/cp")
+    query = run_windows(spark, f"{folder}/topic", windows, f"{folder}/cp")
     assert window_rows(windows.read()) == EXPECTED_WINDOWS
+    assert late_rows(query) == 2
     topic = spark.read.schema(MESSAGES).parquet(f"{folder}/topic")
     assert window_rows(win.stream_replay(topic, exact=True)) == EXPECTED_WINDOWS
     late = {r.event_id for r in win.late_dropped_messages(topic).collect()}
@@ -184,6 +186,40 @@ PAGE = (
 )
 
 
+def test_raw_page_files(spark):
+    from tidemark.streaming.sources import read_page_files
+
+    folder = new_folder(spark, "page-files")
+    with open(f"{folder}/page-1.json", "w", encoding="utf-8") as f:
+        f.write(PAGE)
+    rows = read_page_files(spark, folder).orderBy("event_id").collect()
+    assert [(r.event_id, r.actor_login, r.repo_name) for r in rows] == [
+        ("1", "ana", "new-org/project"),
+        ("2", None, "new-org/project"),
+    ]
+
+
+def test_arrival_time_dedup(spark):
+    from tidemark.streaming.pages import dedup_stream
+
+    folder = new_folder(spark, "dedup-stream")
+    land_messages(f"{folder}/topic", [BATCHES[0], BATCHES[1]])
+    parsed = read_topic(spark, f"{folder}/topic", max_files_per_trigger=1)
+    from tidemark.operators.messages import parse_messages
+
+    q = (
+        dedup_stream(parse_messages(parsed))
+        .writeStream.format("memory")
+        .queryName("dedup_arrival")
+        .trigger(availableNow=True)
+        .option("checkpointLocation", f"{folder}/cp")
+        .start()
+    )
+    q.awaitTermination()
+    ids = sorted(r.event_id for r in spark.table("dedup_arrival").collect())
+    assert ids == ["e0", "e1", "e2", "e3", "e4", "e5"]
+
+
 def test_page_ingest_publishes_each_id_once(spark):
     folder = new_folder(spark, "pages")
     t0 = utc("2024-06-01T10:02:00")

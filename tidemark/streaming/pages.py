@@ -78,6 +78,14 @@ def start_page_ingest(
     return writer.start()
 
 
+def dedup_stream(events: DataFrame, arrival: str = "received_at", horizon: str = "1 hour") -> DataFrame:
+    """Drop repeated event ids seen within ``horizon`` of arrival time, with
+    state bounded by that horizon rather than by event time, so months-old
+    events still pass once. Repeats later than the horizon pass again; the
+    published-table dedup above has no such limit."""
+    return events.withWatermark(arrival, horizon).dropDuplicatesWithinWatermark(["event_id"])
+
+
 def publish_to_kafka(messages: DataFrame, topic: str, options: dict[str, str]) -> None:
     """Publish keyless JSON messages to a Kafka topic (needs the Kafka
     connector on the classpath)."""

@@ -51,3 +51,22 @@ def read_pages(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(as_stream_path(path))
+
+
+def read_page_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """API responses landed as raw JSON files, one array of events per file:
+    one row per event with the fields messages need, the file it came from
+    and the file's modification time as the fetch time."""
+    from tidemark.schemas import PAGE_EVENT
+
+    reader = spark.readStream if streaming else spark.read
+    df = reader.schema(PAGE_EVENT).option("multiLine", "true").json(path)
+    return df.select(
+        F.col("_metadata.file_path").alias("page"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("id").alias("event_id"),
+        F.col("type").alias("event_type"),
+        F.col("actor.login").alias("actor_login"),
+        F.col("repo.name").alias("repo_name"),
+        F.col("created_at").alias("event_created_at"),
+    )

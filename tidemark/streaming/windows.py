@@ -82,4 +82,14 @@ def start_window_stream(
     return writer.start()
 
 
-__all__ = ["WINDOW_COLUMNS", "start_window_stream", "windowed_activity", "write_windows_batch"]
+def late_rows(query: StreamingQuery) -> int:
+    """Input rows the window query has dropped as late, over the progress
+    reports it still holds."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []):
+            total += int(op.get("numRowsDroppedByWatermark", 0))
+    return total
+
+
+__all__ = ["WINDOW_COLUMNS", "start_window_stream", "windowed_activity", "write_windows_batch", "late_rows"]
