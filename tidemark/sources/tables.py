@@ -15,6 +15,10 @@ from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 
+# Most incoming rows whose keys are broadcast to probe the stored keys.
+BROADCAST_KEYS = 2_000_000
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -92,9 +96,18 @@ class KeyedTable:
             return appended
         return self.snapshot.select(*self.columns).unionByName(appended)
 
-    def new_rows(self, incoming: DataFrame) -> DataFrame:
-        """Incoming rows whose key is not stored yet (stored rows win)."""
+    def new_rows(self, incoming: DataFrame, incoming_rows: int | None = None) -> DataFrame:
+        """Incoming rows whose key is not stored yet (stored rows win).
+
+        When ``incoming_rows`` is known to be at most ``BROADCAST_KEYS``,
+        the incoming keys are broadcast and the stored key column is only
+        scanned and probed, never shuffled: this is the micro-batch case.
+        Larger or unknown inputs use a shuffled anti-join."""
         stored_keys = self.read().select(*self.keys)
+        if incoming_rows is not None and incoming_rows <= BROADCAST_KEYS:
+            probe = F.broadcast(incoming.select(*self.keys).distinct())
+            present = stored_keys.join(probe, self.keys, "left_semi").distinct()
+            return incoming.join(present, self.keys, "left_anti")
         return incoming.join(stored_keys, self.keys, "left_anti")
 
     def insert_if_absent(self, incoming: DataFrame, stamp: dict[str, Column] | None = None) -> int:
@@ -102,10 +115,21 @@ class KeyedTable:
 
         ``incoming`` must hold one row per key. ``stamp`` maps columns to
         expressions filled at write time (``current_timestamp()`` for a
-        load time). The rows are counted while they are written, so the
-        anti-join is evaluated once, before the table changes.
+        load time). The incoming rows are kept (memory, then disk) while
+        they are counted, which sizes the key check, and written; appended
+        rows are counted during the write, so the anti-join runs once,
+        before the table changes.
         """
-        rows = self.new_rows(incoming)
+        incoming = incoming.persist()
+        try:
+            return self._append(incoming, incoming.count(), stamp)
+        finally:
+            incoming.unpersist()
+
+    def _append(self, incoming: DataFrame, incoming_rows: int, stamp: dict[str, Column] | None) -> int:
+        if incoming_rows == 0:
+            return 0
+        rows = self.new_rows(incoming, incoming_rows)
         for name, expr in (stamp or {}).items():
             rows = rows.withColumn(name, expr)
         rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
