@@ -86,7 +86,7 @@ def test_growth_export_dialect(spark, sf001):
     folder = new_folder(spark, "export")
     back = exports.export_growth_csv(spark, sf001, f"{folder}/growth")
     assert sorted(rows_of(back)) == sorted(rows_of(growth.monthly_growth_summary(spark, sf001)))
-    files = glob.glob(f"{folder}/growth/*.csv")
+    files = glob.glob(f"{folder}/growth/export-*/*.csv")
     assert len(files) == 1
     raw = open(files[0], "rb").read()
     lines = raw.split(b"\r\n")
@@ -99,13 +99,22 @@ def test_growth_export_dialect(spark, sf001):
 def test_small_ratios_stay_plain_decimals(spark):
     folder = new_folder(spark, "export-small")
     df = spark.createDataFrame([(1, 1 / 3000), (2, None), (3, 2.0), (4, 0.0)], "k int, q double")
-    export_csv(df, folder, ["k"])
-    text = open(glob.glob(f"{folder}/*.csv")[0], encoding="utf-8").read()
+    written = export_csv(df, folder, ["k"])
+    text = open(glob.glob(f"{written}/*.csv")[0], encoding="utf-8").read()
     assert "E" not in text
-    back = read_csv_export(spark, folder, df.schema)
+    back = read_csv_export(spark, written, df.schema)
     assert [r.q for r in back.orderBy("k").collect()] == [1 / 3000, None, 2.0, 0.0]
 
 
+def test_a_new_export_leaves_the_previous_one(spark, sf001):
+    folder = new_folder(spark, "export-twice")
+    exports.export_growth_csv(spark, sf001, folder)
+    exports.export_growth_csv(spark, sf001, folder)
+    written = sorted(glob.glob(f"{folder}/export-*"))
+    assert len(written) == 2
+    assert all(len(glob.glob(f"{w}/*.csv")) == 1 for w in written)
+
+
 def test_window_export_cuts_fractions(spark, sf001):
     folder = new_folder(spark, "export-windows")
     back = exports.export_windows_csv(spark, sf001, f"{folder}/w")

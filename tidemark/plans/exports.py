@@ -11,17 +11,17 @@ from tidemark.session import run_folder
 from tidemark.sources.exports import export_csv, read_csv_export
 
 
-def export_growth_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Write the monthly growth summary as CSV; returns the file read back."""
+def export_growth_csv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the monthly growth summary as a new CSV export under ``root``;
+    returns the file read back."""
     summary = monthly_growth_summary(spark, data_dir)
-    path = path or run_folder(spark, "export-growth")
-    export_csv(summary, path, ["activity_month"])
-    return read_csv_export(spark, path, summary.schema)
+    folder = export_csv(summary, root or run_folder(spark, "export-growth"), ["activity_month"])
+    return read_csv_export(spark, folder, summary.schema)
 
 
-def export_windows_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Write the stored window table as CSV; returns the file read back."""
+def export_windows_csv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the stored window table as a new CSV export under ``root``;
+    returns the file read back."""
     windows = stored_windows(spark, data_dir)
-    path = path or run_folder(spark, "export-windows")
-    export_csv(windows, path, ["window_start"])
-    return read_csv_export(spark, path, WINDOWS)
+    folder = export_csv(windows, root or run_folder(spark, "export-windows"), ["window_start"])
+    return read_csv_export(spark, folder, WINDOWS)

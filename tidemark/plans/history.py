@@ -29,7 +29,7 @@ def history_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected history rows with their reason, written to a quarantine
     folder and read back from it."""
     folder = run_folder(spark, "history-rejects")
-    hist.history_rejects(history_rows(spark, data_dir)).write.mode("overwrite").parquet(folder)
+    hist.history_rejects(history_rows(spark, data_dir)).write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder).select("user_id", "activity_month", "reason")
 
 

@@ -7,6 +7,9 @@ empty field, dates as YYYY-MM-DD and timestamps in UTC to the second.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
@@ -31,10 +34,15 @@ def plain_decimal(value: Column) -> Column:
     return F.when(value.isNull(), F.lit(None)).otherwise(F.regexp_replace(trimmed, r"\.$", ".0"))
 
 
-def export_csv(df: DataFrame, path: str, order_by: list[str], single_file: bool = True) -> None:
-    """Write ``df`` ordered by ``order_by`` as CSV under ``path``, replacing
-    the previous export. ``single_file`` gathers the (small) dashboard
-    dataset into one part file; large outputs keep one file per task."""
+def export_csv(df: DataFrame, root: str, order_by: list[str], single_file: bool = True) -> str:
+    """Write ``df`` ordered by ``order_by`` as CSV into a new export folder
+    under ``root`` and return that folder.
+
+    Export folders are named by UTC write time, so the newest one is the
+    current export and supersedes the previous ones, which stay untouched
+    (readers of an older export never see it change). ``single_file``
+    gathers the (small) dashboard dataset into one part file; large outputs
+    keep one file per task."""
     out = df.select(
         *[
             plain_decimal(F.col(f.name)).alias(f.name)
@@ -45,7 +53,10 @@ def export_csv(df: DataFrame, path: str, order_by: list[str], single_file: bool
     ).orderBy(*order_by)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    folder = f"{root.rstrip('/')}/export-{stamp}-{uuid.uuid4().hex[:8]}"
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(folder)
+    return folder
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
