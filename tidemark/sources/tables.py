@@ -110,7 +110,12 @@ class KeyedTable:
             return incoming.join(present, self.keys, "left_anti")
         return incoming.join(stored_keys, self.keys, "left_anti")
 
-    def insert_if_absent(self, incoming: DataFrame, stamp: dict[str, Column] | None = None) -> int:
+    def insert_if_absent(
+        self,
+        incoming: DataFrame,
+        stamp: dict[str, Column] | None = None,
+        size_hint: int | None = None,
+    ) -> int:
         """Append the incoming rows whose key is new; returns how many.
 
         ``incoming`` must hold one row per key. ``stamp`` maps columns to
@@ -118,8 +123,11 @@ class KeyedTable:
         load time). The incoming rows are kept (memory, then disk) while
         they are counted, which sizes the key check, and written; appended
         rows are counted during the write, so the anti-join runs once,
-        before the table changes.
+        before the table changes. A caller that already knows an upper bound
+        of the incoming rows passes it as ``size_hint`` and saves that pass.
         """
+        if size_hint is not None:
+            return self._append(incoming, size_hint, stamp)
         incoming = incoming.persist()
         try:
             return self._append(incoming, incoming.count(), stamp)
