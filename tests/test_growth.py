@@ -160,3 +160,18 @@ def test_approx_active_users_within_error(spark, sf01):
     assert approx.keys() == exact.keys()
     for m, n in exact.items():
         assert abs(approx[m] - n) <= max(0.15 * n, 1)
+
+
+def test_common_operators(spark):
+    from tidemark.operators.common import dedup, split_valid, stamp
+
+    # Made-up rows: a missing login and a repeated key with two versions.
+    df = spark.createDataFrame(
+        [("a", 2, "x"), ("a", 1, "y"), ("b", 5, None)], "k string, n int, login string"
+    )
+    valid, rejected = split_valid(df, ["k", "login"])
+    assert valid.count() == 2 and rejected.first().k == "b"
+    kept = {r.k: (r.n, r.login) for r in dedup(df, ["k"], ["n"]).collect()}
+    assert kept == {"a": (1, "y"), "b": (5, None)}
+    fixed = stamp(df, "loaded_at", datetime(2024, 1, 1))
+    assert {r.loaded_at for r in fixed.collect()} == {datetime(2024, 1, 1)}

@@ -13,10 +13,16 @@ from tidemark.functions.events import (
     is_contribution,
     month_of,
 )
-from tidemark.functions.growth import growth_status, safe_ratio
+from tidemark.functions.growth import active_users, growth_status, quick_ratio, safe_ratio, status_count
+from tidemark.functions.windows import total_events, unique_users
 
 __all__ = [
     "BOT_PATTERN",
+    "active_users",
+    "quick_ratio",
+    "status_count",
+    "total_events",
+    "unique_users",
     "CONTRIBUTION_TYPES",
     "backfill_id",
     "decode_message",

@@ -36,3 +36,21 @@ def growth_status(is_active: Column, active_last_month: Column, active_any_month
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """Fractional division as a double; null when the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+def active_users(status: Column | None = None) -> Column:
+    """Monthly active users: the rows that are new, retained or resurrected."""
+    s = F.col("status") if status is None else status
+    return F.count_if(s.isin(ACTIVE_STATUSES))
+
+
+def status_count(name: str, status: Column | None = None) -> Column:
+    """How many rows have one status; 0, not null, when none does."""
+    s = F.col("status") if status is None else status
+    return F.count_if(s == name)
+
+
+def quick_ratio(new: Column, resurrected: Column, churned: Column) -> Column:
+    """(new + resurrected) / churned: gains per loss; null when nobody
+    churned, 0 when there is only churn. Retained users are not in it."""
+    return safe_ratio(new + resurrected, churned)

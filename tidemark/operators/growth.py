@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.events import is_bot, is_contribution, month_of
-from tidemark.functions.growth import ACTIVE_STATUSES, STATUSES, growth_status, safe_ratio
+from tidemark.functions.growth import STATUSES, active_users, growth_status, quick_ratio, status_count
+from tidemark.operators.common import chronological
 
 def _one_month() -> Column:
     return F.expr("INTERVAL 1 MONTH")
@@ -171,23 +172,21 @@ def monthly_growth_summary(classified: DataFrame) -> DataFrame:
     monthly active users and the Quick Ratio (new + resurrected) / churned,
     null when nobody churned. Rows in ascending month."""
     labelled = classified.where(F.col("status").isNotNull())
-    counts = [
-        F.count_if(F.col("status") == s).alias(f"{s}_users") for s in STATUSES
-    ]
-    summary = labelled.groupBy("activity_month").agg(
-        *counts, F.count_if(F.col("status").isin(ACTIVE_STATUSES)).alias("active_users")
-    )
-    return summary.select(
+    counts = [status_count(s).alias(f"{s}_users") for s in STATUSES]
+    summary = labelled.groupBy("activity_month").agg(*counts, active_users().alias("active_users"))
+    ratio = quick_ratio(F.col("new_users"), F.col("resurrected_users"), F.col("churned_users"))
+    return chronological(
+        summary.select(
+            "activity_month",
+            "new_users",
+            "retained_users",
+            "resurrected_users",
+            "churned_users",
+            "active_users",
+            ratio.alias("quick_ratio"),
+        ),
         "activity_month",
-        "new_users",
-        "retained_users",
-        "resurrected_users",
-        "churned_users",
-        "active_users",
-        safe_ratio(
-            F.col("new_users") + F.col("resurrected_users"), F.col("churned_users")
-        ).alias("quick_ratio"),
-    ).orderBy("activity_month")
+    )
 
 
 def approx_monthly_active_users(events: DataFrame, rsd: float = 0.05) -> DataFrame:

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.windows import total_events, unique_users
 from tidemark.operators.messages import arrival_slot, decoded
 
 SLOTS_PER_DAY = 2880
@@ -58,8 +59,8 @@ def count_windows(rows: DataFrame, exact: bool, rsd: float = 0.05) -> DataFrame:
         )
     else:
         counted = rows.groupBy("window_start", "window_end").agg(
-            F.count(F.lit(1)).alias("total_events"),
-            F.approx_count_distinct("actor_login", rsd).alias("unique_active_users"),
+            total_events().alias("total_events"),
+            unique_users("actor_login", exact=False, rsd=rsd).alias("unique_active_users"),
         )
     return counted.select("window_start", "window_end", "total_events", "unique_active_users")
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions.windows import total_events, unique_users
 from tidemark.operators.messages import decoded
 from tidemark.schemas import WINDOW_COLUMNS
 from tidemark.sources.tables import KeyedTable
@@ -34,15 +35,13 @@ def windowed_activity(
     Works on a stream (append mode emits finished windows) or a batch.
     ``exact`` counts distinct actors with a set instead of a sketch."""
     timed = decoded(messages).where(F.col("event_created_at").isNotNull())
-    users = (
-        F.size(F.collect_set("actor_login")).cast("bigint")
-        if exact
-        else F.approx_count_distinct("actor_login", rsd)
-    )
     return (
         timed.withWatermark("event_created_at", delay)
         .groupBy(F.window("event_created_at", size).alias("window"))
-        .agg(F.count(F.lit(1)).alias("total_events"), users.alias("unique_active_users"))
+        .agg(
+            total_events().alias("total_events"),
+            unique_users("actor_login", exact, rsd).alias("unique_active_users"),
+        )
         .select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
