@@ -246,3 +246,28 @@ def test_page_ingest_publishes_each_id_once(spark):
     assert [(r.event_id, r.page_id, r.position) for r in rows] == [("1", 1, 0), ("2", 1, 1)]
     decoded = spark.read.json(spark.createDataFrame([(r.value,) for r in rows], "value string").rdd.map(lambda r: r.value))
     assert decoded.where(F.col("actor_login").isNull()).count() == 1
+
+
+def test_live_entry_runs_both_queries(spark):
+    from tidemark.streaming.live import run_live, wait_for_any
+
+    folder = new_folder(spark, "live")
+    land_messages(f"{folder}/topic", BATCHES)
+    events = KeyedTable(spark, f"{folder}/events", EVENT_LOG, ["event_id"])
+    windows = KeyedTable(spark, f"{folder}/windows", WINDOWS, ["window_start", "window_end"])
+    queries = run_live(
+        read_topic(spark, f"{folder}/topic", max_files_per_trigger=1),
+        events,
+        windows,
+        f"{folder}/checkpoints",
+        trigger={"availableNow": True},
+    )
+    for q in queries:
+        q.awaitTermination()
+    wait_for_any(queries)
+    assert events.read().count() == 11
+    assert window_rows(windows.read())[1:] == [
+        ("2024-06-01 10:00:00", 4, 2),
+        ("2024-06-01 10:10:00", 2, 2),
+        ("2024-06-01 10:20:00", 2, 2),
+    ]

@@ -3,7 +3,7 @@ the log ingest and the window stream, until either stops or fails."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources.tables import KeyedTable
@@ -34,10 +34,10 @@ def run_live(
     return [ingest, stream]
 
 
-def wait_for_any(queries: list[StreamingQuery]) -> None:
+def wait_for_any(queries: list[StreamingQuery], spark: SparkSession | None = None) -> None:
     """Block until one query ends, then stop the others; a failure in
     either query surfaces here instead of going unnoticed."""
-    spark = queries[0].sparkSession
+    spark = spark or SparkSession.active()
     try:
         spark.streams.awaitAnyTermination()
     finally:
