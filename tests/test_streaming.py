@@ -271,3 +271,26 @@ def test_live_entry_runs_both_queries(spark):
         ("2024-06-01 10:10:00", 2, 2),
         ("2024-06-01 10:20:00", 2, 2),
     ]
+
+
+def test_real_stream_matches_replay_on_topic_slice(spark, sf01):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    # The first arrival slots of the topic, each landed as its own batch file.
+    table = pq.read_table(os.path.join(sf01, "event_messages.parquet"))
+    micros = pc.cast(table["received_at"], "int64")
+    slot = pc.divide(micros, 30_000_000)
+    slots = sorted(set(slot.to_pylist()))[:30]
+    folder = new_folder(spark, "topic-slice")
+    os.makedirs(f"{folder}/topic")
+    for i, s in enumerate(slots):
+        part = table.filter(pc.equal(slot, s)).sort_by("message_id")
+        path = f"{folder}/topic/slot-{i:04d}.parquet"
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    windows = KeyedTable(spark, f"{folder}/windows", WINDOWS, ["window_start", "window_end"])
+    query = run_windows(spark, f"{folder}/topic", windows, f"{folder}/cp")
+    topic = spark.read.schema(MESSAGES).parquet(f"{folder}/topic")
+    assert window_rows(windows.read()) == window_rows(win.stream_replay(topic, exact=True))
+    assert late_rows(query) == win.late_dropped_messages(topic).count()

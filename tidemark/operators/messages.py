@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.events import decode_message, event_time
+from tidemark.functions.events import decode_message, encode_message, event_time
 from tidemark.schemas import CORRUPT_COLUMN, EVENT_FIELDS
 
 TEXT_FIELDS = EVENT_FIELDS[:4]
@@ -190,6 +190,4 @@ def live_batch_load_counts(messages: DataFrame, log: DataFrame, seconds: int = 3
 
 def encode_messages(log: DataFrame) -> DataFrame:
     """Each stored event as a flat JSON message (ingested_at not encoded)."""
-    from tidemark.functions.events import encode_message
-
     return log.select("event_id", encode_message().alias("value"))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import pages as pg
 from tidemark.plans.growth import summary_of_log
 from tidemark.plans.live import ingest_topic, log_table
-from tidemark.schemas import API_PAGES
+from tidemark.schemas import API_PAGES, MESSAGE_JSON
 from tidemark.session import run_folder, use_utc
 from tidemark.sources.exports import export_csv
 from tidemark.sources.tables import KeyedTable, read_table, table_path
@@ -57,10 +58,6 @@ def publish_pages(spark: SparkSession, data_dir: str, folder: str) -> KeyedTable
 def page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages published from the landed pages, decoded back to their
     five fields (the time as the text the API sent)."""
-    from pyspark.sql import functions as F
-
-    from tidemark.schemas import MESSAGE_JSON
-
     folder = run_folder(spark, "page-ingest")
     published = publish_pages(spark, data_dir, folder).read()
     fields = F.from_json("value", MESSAGE_JSON)

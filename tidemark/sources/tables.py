@@ -25,8 +25,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read one table of a folder; with a schema, only its columns, in order."""
-    reader = spark.read
-    df = reader.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return df
