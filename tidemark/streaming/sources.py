@@ -18,14 +18,16 @@ def read_topic(
     """The topic as a stream of (message_id, received_at, value).
 
     ``fmt="kafka"`` subscribes with the given options (``kafka.bootstrap.servers``,
-    ``subscribe``, ``startingOffsets``); message_id is the offset and
-    received_at the broker time. Otherwise ``path`` is a folder of landed
-    messages in that file format.
+    ``subscribe``, ``startingOffsets``); received_at is the broker time and
+    message_id combines the partition (high bits) with the offset, unique
+    across partitions. Offsets order arrivals within a partition only, so
+    "earliest copy" follows arrival strictly on a one-partition topic.
+    Otherwise ``path`` is a folder of landed messages in that file format.
     """
     if fmt == "kafka":
         raw = spark.readStream.format("kafka").options(**(options or {})).load()
         return raw.select(
-            F.col("offset").alias("message_id"),
+            (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("message_id"),
             F.col("timestamp").alias("received_at"),
             F.col("value").cast("string").alias("value"),
         )
