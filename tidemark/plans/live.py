@@ -12,16 +12,17 @@ from tidemark.operators import windows as win
 from tidemark.plans.growth import event_log
 from tidemark.schemas import EVENT_LOG, MESSAGES, WINDOWS
 from tidemark.session import run_folder, use_utc
-from tidemark.sources.tables import KeyedTable, read_table, table_path
+from tidemark.sources.tables import KeyedTable, read_table, spread_for_cpu, table_path
 from tidemark.streaming.ingest import BATCH_REPORT, QUARANTINE, start_log_ingest
 from tidemark.streaming.live import run_live
 from tidemark.streaming.sources import read_topic
 
 
 def topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed topic as a batch table."""
+    """The landed topic as a batch table, spread over the cores before its
+    JSON is decoded."""
     use_utc(spark)
-    return read_table(spark, data_dir, "event_messages", MESSAGES)
+    return spread_for_cpu(read_table(spark, data_dir, "event_messages", MESSAGES))
 
 
 def stored_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,14 @@ from tidemark.plans.live import ingest_topic, log_table
 from tidemark.schemas import API_PAGES, MESSAGE_JSON
 from tidemark.session import run_folder, use_utc
 from tidemark.sources.exports import export_csv
-from tidemark.sources.tables import KeyedTable, read_table, table_path
+from tidemark.sources.tables import KeyedTable, read_table, spread_for_cpu, table_path
 from tidemark.streaming.pages import PUBLISHED, start_page_ingest
 from tidemark.streaming.sources import read_pages
 
 
 def api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, "api_pages", API_PAGES)
+    return spread_for_cpu(read_table(spark, data_dir, "api_pages", API_PAGES))
 
 
 def flatten_page_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,17 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     return df
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Rows of a scan that yields fewer partitions than the session has
+    cores (a small file, or one large row group) spread round-robin over
+    that many, so CPU-heavy steps such as JSON decoding run in parallel.
+    Scans of large tables already have more partitions and pass unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table under a fixed schema; a table not yet written reads
     as empty, as after ``CREATE TABLE IF NOT EXISTS``."""
