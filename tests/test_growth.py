@@ -175,3 +175,16 @@ def test_common_operators(spark):
     assert kept == {"a": (1, "y"), "b": (5, None)}
     fixed = stamp(df, "loaded_at", datetime(2024, 1, 1))
     assert {r.loaded_at for r in fixed.collect()} == {datetime(2024, 1, 1)}
+
+
+def test_month_close_every_month(spark, sf001):
+    log = jobs.event_log(spark, sf001)
+    activity = g.user_activity(log)
+    full = {
+        (r.user_id, r.activity_month, r.status)
+        for r in g.sparse_growth_classification(activity).collect()
+    }
+    months = [r.activity_month for r in g.month_spine(activity).collect()]
+    for month in months:
+        got = {(r.user_id, r.activity_month, r.status) for r in g.month_close_growth_update(log, str(month)).collect()}
+        assert got == {row for row in full if row[1] == month}
