@@ -77,8 +77,8 @@ def token_rows(docs: DataFrame, vocabulary: str, end: int = END) -> DataFrame:
 def write_tokens(docs: DataFrame, vocabulary: str, folder: str) -> None:
     """Write the tokens of all documents to ``folder``, in ascending order
     of doc_id over its files and within each; null ids come first."""
-    ordered = token_rows(docs, vocabulary).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.write.options(**ORC_OPTIONS).orc(folder)
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    token_rows(ordered, vocabulary).write.options(**ORC_OPTIONS).orc(folder)
 
 
 @F.arrow_udf(LongType())
