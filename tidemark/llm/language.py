@@ -88,8 +88,8 @@ def fit_language_model(labelled: DataFrame, per_language: int = 300, landmarks:
 
     texts = labelled.join(F.broadcast(chosen.select("id").distinct()), "id", "left_semi").select(F.col("id").cast("long"), "lang", "text")
     sample = sorted(texts.mapInArrow(sets, "id long, lang string, grams binary").collect(), key=lambda r: (r.lang, r.id))
-    packed = np.frombuffer(b"".join(r.grams for r in sample), np.uint8).reshape(len(sample), -1)
-    return fit(np.unpackbits(packed, axis=1).astype(bool) if sample else np.zeros((0, BUCKETS), bool), [r.lang for r in sample], landmarks)
+    packed = np.frombuffer(b"".join(r.grams for r in sample), np.uint8).reshape(len(sample), BUCKETS // 8)
+    return fit(np.unpackbits(packed, axis=1).astype(bool), [r.lang for r in sample], landmarks)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -108,7 +108,7 @@ def kd_shards(rows: DataFrame, dimensions: list[str], target_bytes: float) -> Da
         cuts = _cuts(placed, leaves, len(dimensions), target)
         position = F.col("at")[_of_node([c[0] for c in cuts])]
         cut, part = _of_node([c[1] for c in cuts]), _of_node([c[2] for c in cuts])
-        chance = F.pmod(F.xxhash64("id", "node"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+        chance = F.pmod(F.xxhash64("id", F.lit(len(leaves)), "node"), F.lit(1 << 30)) / F.lit(float(1 << 30))
         left = (position < cut) | ((position == cut) & (chance < part))
         # a cut node is followed by its two halves, any other by itself
         halves = [[n // 2, n - n // 2] if n > 1 else [n] for n in leaves]
