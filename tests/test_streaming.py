@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import glob
 import os
+import time
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tidemark.sources.tables import KeyedTable
 from tidemark.streaming.ingest import QUARANTINE, start_log_ingest
 from tidemark.streaming.pages import PUBLISHED, start_page_ingest
 from tidemark.streaming.sources import read_pages, read_topic
-from tidemark.streaming.windows import late_rows, start_window_stream
+from tidemark.streaming.windows import LateRows, start_window_stream
 
 from tests.streams import land_messages, land_pages, message, new_folder
 
@@ -86,13 +87,25 @@ def run_ingest(spark, topic, events, checkpoint, quarantine=None):
     assert q.exception() is None
 
 
+def wait_until(holds, seconds=20):
+    """Spark reports a batch's progress a moment after it ends."""
+    end = time.monotonic() + seconds
+    while not holds():
+        assert time.monotonic() < end
+        time.sleep(0.1)
+
+
 def test_window_stream_lateness(spark):
     folder = new_folder(spark, "windows")
     land_messages(f"{folder}/topic", BATCHES)
     windows = KeyedTable(spark, f"{folder}/windows", WINDOWS, ["window_start", "window_end"])
+    late = LateRows()
+    spark.streams.addListener(late)
     query = run_windows(spark, f"{folder}/topic", windows, f"{folder}/cp")
     assert window_rows(windows.read()) == EXPECTED_WINDOWS
-    assert late_rows(query) == 2
+    expected = 2
+    wait_until(lambda: late.of(query) == expected)
+    spark.streams.removeListener(late)
     topic = spark.read.schema(MESSAGES).parquet(f"{folder}/topic")
     assert window_rows(win.stream_replay(topic, exact=True)) == EXPECTED_WINDOWS
     late = {r.event_id for r in win.late_dropped_messages(topic).collect()}
@@ -290,7 +303,11 @@ def test_real_stream_matches_replay_on_topic_slice(spark, sf01):
         pq.write_table(part, path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     windows = KeyedTable(spark, f"{folder}/windows", WINDOWS, ["window_start", "window_end"])
+    late = LateRows()
+    spark.streams.addListener(late)
     query = run_windows(spark, f"{folder}/topic", windows, f"{folder}/cp")
     topic = spark.read.schema(MESSAGES).parquet(f"{folder}/topic")
     assert window_rows(windows.read()) == window_rows(win.stream_replay(topic, exact=True))
-    assert late_rows(query) == win.late_dropped_messages(topic).count()
+    expected = win.late_dropped_messages(topic).count()
+    wait_until(lambda: late.of(query) == expected)
+    spark.streams.removeListener(late)

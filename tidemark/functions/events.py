@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
 
 from tidemark.schemas import CORRUPT_COLUMN, EVENT_FIELDS, MESSAGE_JSON
 
@@ -22,10 +23,10 @@ BOT_PATTERN = "%[bot]%"
 
 # ISO-8601 date or date-time: 'T' or a space between, seconds required,
 # optional fraction, optional Z or +hh:mm / -hh:mm offset.
-ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 
 # History dates: four-digit year, month and day in one or two digits.
-HISTORY_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+HISTORY_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # Prefix of the placeholder ids made from history rows.
 BACKFILL_ID_PREFIX = "bf_"
@@ -74,17 +75,25 @@ def backfill_id(user: Column | str, month_text: Column | str) -> Column:
 
 
 def decode_message(value: Column | str = "value") -> Column:
-    """Decode a message into a struct of the five fields as text, plus
-    ``_corrupt_record`` holding values that are not a JSON object.
+    """Decode a message into a struct of the five fields as text.
 
-    A JSON number keeps its JSON text; null or absent keys give null; other
-    keys are ignored. The whole struct is null for a null or empty value.
+    A JSON number is read as a number and written as text (``5.10`` gives
+    ``5.1``); null or absent keys give null; other keys are ignored. The
+    struct is null for a value that is not one whole JSON object.
     """
-    return F.from_json(
-        _col(value).cast("string"),
-        MESSAGE_JSON,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
-    )
+    return whole_json(value, MESSAGE_JSON)
+
+
+def whole_json(text: Column | str, kind: DataType) -> Column:
+    """A text that is exactly one JSON value of this kind, else null.
+
+    Spark's reader stops after the first value of a text and would accept
+    whatever follows it, so the value is read as a field with another one
+    behind it."""
+    wrapper = StructType([StructField("m", kind), StructField("end", IntegerType()), StructField(CORRUPT_COLUMN, StringType())])
+    wrapped = F.concat(F.lit('{"m":'), _col(text).cast("string"), F.lit(',"end":1}'))
+    read = F.from_json(wrapped, wrapper, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    return F.when(read["end"].eqNullSafe(1) & read[CORRUPT_COLUMN].isNull(), read["m"])
 
 
 def encode_message(
@@ -125,4 +134,5 @@ __all__ = [
     "is_bot",
     "is_contribution",
     "month_of",
+    "whole_json",
 ]

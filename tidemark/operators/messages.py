@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.events import decode_message, encode_message, event_time
-from tidemark.schemas import CORRUPT_COLUMN, EVENT_FIELDS
+from tidemark.schemas import EVENT_FIELDS
 
 TEXT_FIELDS = EVENT_FIELDS[:4]
 REASONS = ["not_json", "missing_field", "bad_time"]
@@ -34,7 +34,7 @@ def decoded(messages: DataFrame) -> DataFrame:
     # re-evaluate the JSON parse for every field they touch.
     d = F.explode(F.array(decode_message("value")))
     with_struct = messages.select("message_id", "received_at", "value", d.alias("d"))
-    is_object = F.col("d").isNotNull() & F.col(f"d.{CORRUPT_COLUMN}").isNull()
+    is_object = F.col("d").isNotNull()
     fields = [F.when(is_object, F.col(f"d.{n}")).alias(n) for n in TEXT_FIELDS]
     created_text = F.when(is_object, F.col("d.event_created_at"))
     out = with_struct.select(

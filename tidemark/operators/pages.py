@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
+from tidemark.functions.events import whole_json
 from tidemark.schemas import PAGE_EVENT
 
 MESSAGE_COLUMNS = ["event_id", "event_type", "actor_login", "repo_name", "event_created_at"]
@@ -18,12 +19,12 @@ MESSAGE_COLUMNS = ["event_id", "event_type", "actor_login", "repo_name", "event_
 def flatten_page_events(pages: DataFrame) -> DataFrame:
     """One row per element of each 200 page whose body is a JSON array:
     page_id, fetched_at, position and the five message fields as text."""
-    body = F.col("body")
-    is_array = body.rlike(r"^\s*\[")
-    events = F.when(is_array, F.from_json(body, ArrayType(PAGE_EVENT)))
-    exploded = pages.where(F.col("http_status") == 200).select(
-        "page_id", "fetched_at", F.posexplode(events).alias("position", "e")
+    # each element is decoded on its own, so an odd one costs only itself
+    elements = whole_json("body", ArrayType(StringType()))
+    texts = pages.where(F.col("http_status") == 200).select(
+        "page_id", "fetched_at", F.posexplode(elements).alias("position", "element")
     )
+    exploded = texts.select("page_id", "fetched_at", "position", F.from_json("element", PAGE_EVENT).alias("e"))
     return exploded.select(
         "page_id",
         "fetched_at",

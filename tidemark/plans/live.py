@@ -14,7 +14,7 @@ from tidemark.schemas import EVENT_LOG, MESSAGES, WINDOWS
 from tidemark.session import run_folder, use_utc
 from tidemark.sources.tables import KeyedTable, read_table, spread_for_cpu, table_path
 from tidemark.streaming.ingest import BATCH_REPORT, QUARANTINE, start_log_ingest
-from tidemark.streaming.live import run_live
+from tidemark.streaming.live import run_live, wait_for_all
 from tidemark.streaming.sources import read_topic
 
 
@@ -96,7 +96,10 @@ def window_counts_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return win.window_counts(topic(spark, data_dir), exact=False)
+    """Approximate distinct actors per window, at least 1 wherever there is
+    an event, as on a live chart."""
+    counts = win.window_counts(topic(spark, data_dir), exact=False)
+    return counts.withColumn("unique_active_users", F.greatest(F.lit(1), "unique_active_users").cast("bigint"))
 
 
 def late_dropped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,9 +186,6 @@ def live_stream_entry(spark: SparkSession, data_dir: str) -> DataFrame:
         quarantine,
         trigger={"availableNow": True},
     )
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    wait_for_all(queries)
     return windows.read()
 

@@ -69,13 +69,10 @@ HISTORY = StructType(
     ]
 )
 
-# The JSON object inside a message, every field read as text. The extra
-# column receives values that are not a JSON object at all.
+# The JSON object inside a message, every field read as text.
+MESSAGE_JSON = StructType([StructField(name, StringType()) for name in EVENT_FIELDS])
+# Receives texts that are not valid JSON.
 CORRUPT_COLUMN = "_corrupt_record"
-MESSAGE_JSON = StructType(
-    [StructField(name, StringType()) for name in EVENT_FIELDS]
-    + [StructField(CORRUPT_COLUMN, StringType())]
-)
 
 # The fields of one API event that the messages need; the payload, ids and
 # URLs are never read.

@@ -7,13 +7,12 @@ empty field, dates as YYYY-MM-DD and timestamps in UTC to the second.
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timezone
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
+from tidemark.sources.versions import current_version, new_version
+
 CSV_OPTIONS = {
     "header": "true",
     "lineSep": "\r\n",
@@ -53,8 +52,7 @@ def export_csv(df: DataFrame, root: str, order_by: list[str], single_file: bool
     ).orderBy(*order_by)
     if single_file:
         out = out.coalesce(1)
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    folder = f"{root.rstrip('/')}/export-{stamp}-{uuid.uuid4().hex[:8]}"
+    folder = new_version(root, "export")
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(folder)
     return folder
 
@@ -65,6 +63,11 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_current_export(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The newest export under ``root``, which replaces all others."""
+    return read_csv_export(spark, current_version(spark, root, "export"), schema)
+
+
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """The history export: user_id and activity_month found by header name
     (other columns and their order do not matter), both as text."""

@@ -15,8 +15,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 
-# Most incoming rows whose keys are broadcast to probe the stored keys.
-BROADCAST_KEYS = 2_000_000
+# Rows of one partition value that one task writes, about.
+ROWS_PER_WRITER = 500_000
 
 
 def table_path(folder: str, name: str) -> str:
@@ -72,7 +72,7 @@ class KeyedTable:
         keys: list[str],
         snapshot: DataFrame | None = None,
         partition: tuple[str, Column] | None = None,
-        spread: int = 1,
+        rows_per_writer: int = ROWS_PER_WRITER,
     ):
         self.spark = spark
         self.path = path
@@ -81,7 +81,7 @@ class KeyedTable:
         self.snapshot = snapshot
         self.columns = [f.name for f in schema.fields]
         self.partition = partition
-        self.spread = spread
+        self.rows_per_writer = rows_per_writer
         self._ensure()
 
     def _ensure(self) -> None:
@@ -106,19 +106,18 @@ class KeyedTable:
             return appended
         return self.snapshot.select(*self.columns).unionByName(appended)
 
-    def new_rows(self, incoming: DataFrame, incoming_rows: int | None = None) -> DataFrame:
+    def new_rows(self, incoming: DataFrame) -> DataFrame:
         """Incoming rows whose key is not stored yet (stored rows win).
 
-        When ``incoming_rows`` is known to be at most ``BROADCAST_KEYS``,
-        the incoming keys are broadcast and the stored key column is only
-        scanned and probed, never shuffled: this is the micro-batch case.
-        Larger or unknown inputs use a shuffled anti-join."""
-        stored_keys = self.read().select(*self.keys)
-        if incoming_rows is not None and incoming_rows <= BROADCAST_KEYS:
-            probe = F.broadcast(incoming.select(*self.keys).distinct())
-            present = stored_keys.join(probe, self.keys, "left_semi").distinct()
-            return incoming.join(present, self.keys, "left_anti")
-        return incoming.join(stored_keys, self.keys, "left_anti")
+        Only stored keys between the least and the greatest incoming key
+        are read. Appended files are sorted by key, so where keys rise with
+        time most files are skipped. The stored keys are first reduced to
+        those that come in, so Spark moves the smaller side."""
+        first = self.keys[0]
+        edges = incoming.agg(F.min(first).alias("low"), F.max(first).alias("high")).first()
+        stored = self.read().select(*self.keys).where(F.col(first).between(F.lit(edges.low), F.lit(edges.high)))
+        present = stored.join(incoming.select(*self.keys).distinct(), self.keys, "left_semi").distinct()
+        return incoming.join(present, self.keys, "left_anti")
 
     def insert_if_absent(
         self,
@@ -147,20 +146,17 @@ class KeyedTable:
     def _append(self, incoming: DataFrame, incoming_rows: int, stamp: dict[str, Column] | None) -> int:
         if incoming_rows == 0:
             return 0
-        rows = self.new_rows(incoming, incoming_rows)
+        rows = self.new_rows(incoming)
         for name, expr in (stamp or {}).items():
             rows = rows.withColumn(name, expr)
         rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         if self.partition is not None:
-            # one writer task per partition value keeps appends to one file
-            # per month; a micro-batch is bounded by the trigger, bulk loads
-            # spread hot months with ``spread``
+            # a month is written by as many tasks as the batch could fill
             part = F.col(self.partition[0])
+            writers = F.lit(1 + incoming_rows // self.rows_per_writer)
             rows = rows.withColumn(self.partition[0], self.partition[1])
-            if self.spread > 1:
-                rows = rows.repartition(part, F.pmod(F.xxhash64(*self.keys), F.lit(self.spread)))
-            else:
-                rows = rows.repartition(part)
+            rows = rows.repartition(part, F.pmod(F.xxhash64(*self.keys), writers))
+            rows = rows.sortWithinPartitions(part, *self.keys)
         seen = Observation()
         rows = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
         writer = rows.write.mode("append")

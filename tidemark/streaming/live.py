@@ -3,7 +3,9 @@ the log ingest and the window stream, until either stops or fails."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources.tables import KeyedTable
@@ -34,18 +36,28 @@ def run_live(
     return [ingest, stream]
 
 
-def wait_for_any(queries: list[StreamingQuery], spark: SparkSession | None = None) -> None:
-    """Block until one query ends, then stop the others; a failure in
-    either query surfaces here instead of going unnoticed."""
-    spark = spark or SparkSession.active()
+def _watch(queries: list[StreamingQuery], until: Callable[[Iterable[bool]], bool]) -> None:
+    """Wait until ``until`` holds for whether each query has ended, or one
+    has failed; then stop the rest and raise a failure."""
     try:
-        spark.streams.awaitAnyTermination()
+        while not until([not q.isActive for q in queries]) and not any(q.exception() for q in queries):
+            next(q for q in queries if q.isActive).awaitTermination(1)
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-        spark.streams.resetTerminated()
-        for q in queries:
-            err = q.exception()
-            if err is not None:
-                raise err
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def wait_for_any(queries: list[StreamingQuery]) -> None:
+    """Block until one of these queries ends, then stop the others; a failure
+    of any surfaces here instead of going unnoticed."""
+    _watch(queries, any)
+
+
+def wait_for_all(queries: list[StreamingQuery]) -> None:
+    """Block until all of these queries end. If one fails, the others stop
+    and the failure surfaces here."""
+    _watch(queries, all)

@@ -32,9 +32,10 @@ PUBLISHED = StructType(
     ]
 )
 
-# Pages hold at most this many events, so page_id * this + position orders
-# messages by page and position.
-POSITIONS_PER_PAGE = 1000
+# Room for every position an array can have, so page_id * this + position
+# orders messages by page and position; a page_id too large for it fails the
+# query instead of repeating an id.
+POSITIONS_PER_PAGE = 1 << 31
 
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
@@ -47,7 +48,7 @@ def messages_of_pages(pages: DataFrame) -> DataFrame:
         "page_id",
         "position",
         "fetched_at",
-        (F.col("page_id") * POSITIONS_PER_PAGE + F.col("position")).alias("message_id"),
+        (F.col("page_id") * F.lit(POSITIONS_PER_PAGE).cast("bigint") + F.col("position")).alias("message_id"),
         F.col("fetched_at").alias("received_at"),
         encode_message().alias("value"),
     )

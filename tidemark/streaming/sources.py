@@ -25,7 +25,7 @@ def read_topic(
     Otherwise ``path`` is a folder of landed messages in that file format.
     """
     if fmt == "kafka":
-        raw = spark.readStream.format("kafka").options(**(options or {})).load()
+        raw = spark.readStream.format("kafka").options(**{"startingOffsets": "earliest", **(options or {})}).load()
         return raw.select(
             (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("message_id"),
             F.col("timestamp").alias("received_at"),

@@ -11,9 +11,11 @@ holds only open windows and survives restarts in the checkpoint.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tidemark.functions.windows import total_events, unique_users
 from tidemark.operators.messages import decoded
@@ -81,14 +83,28 @@ def start_window_stream(
     return writer.start()
 
 
-def late_rows(query: StreamingQuery) -> int:
-    """Input rows the window query has dropped as late, over the progress
-    reports it still holds."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
+class LateRows(StreamingQueryListener):
+    """Counts the input rows each window query drops as late, over its whole
+    run. Register it with ``spark.streams.addListener`` before the query
+    starts; Spark reports to it shortly after each micro-batch."""
+
+    def __init__(self) -> None:
+        self.dropped: Counter[str] = Counter()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.dropped[str(event.progress.id)] += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def of(self, query: StreamingQuery) -> int:
+        return self.dropped[str(query.id)]
 
 
-__all__ = ["WINDOW_COLUMNS", "start_window_stream", "windowed_activity", "write_windows_batch", "late_rows"]
+__all__ = ["WINDOW_COLUMNS", "start_window_stream", "windowed_activity", "write_windows_batch", "LateRows"]
