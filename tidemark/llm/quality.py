@@ -25,7 +25,7 @@ BAD, GOOD, NO_OPINION = 0, 1, 2
 FEATURES = 1 << 12
 # How many documents the scorer is fitted on, about; the votes are counted
 # over all of them.
-SAMPLE = 3000
+SAMPLE = 1500
 # Bytes added to every length, so that a few odd characters in a short text
 # say less than the same share of a long one.
 SHORT = 30
@@ -130,11 +130,11 @@ def trust(patterns: dict[int, int], rounds: int = 100) -> dict[int, float]:
 def fit_scorer(features: np.ndarray, good: np.ndarray, ridge: float = 0.02) -> np.ndarray:
     """Weights (the last one constant) of a ridge regression from features
     to the likelihood of good text; both classes weigh the same."""
-    rows = np.hstack([features, np.ones((len(features), 1))])
     share = np.clip(good.mean(), 1e-3, 1 - 1e-3) if len(good) else 0.5
     weight = good / share + (1 - good) / (1 - share)
-    kernel = rows @ rows.T + ridge * np.diag(1 / weight)
-    return rows.T @ np.linalg.solve(kernel, good - 0.5)
+    kernel = features @ features.T + 1.0 + np.diag(ridge / weight)
+    dual = np.linalg.solve(kernel, good - 0.5)
+    return np.append(dual.astype(np.float32) @ features, dual.sum())
 
 
 def fit_quality(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
@@ -156,8 +156,10 @@ def fit_quality(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     voted = written(words.select("text", chosen.alias("chosen")).mapInArrow(votes, "votes long, features binary"), "votes")
     good = trust({r.votes: r["count"] for r in voted.groupBy("votes").count().orderBy("votes").collect()})
     rows = voted.where(F.col("features").isNotNull()).collect()
-    features = np.frombuffer(b"".join(r.features for r in rows), np.float32).reshape(len(rows), FEATURES)
-    return fit_scorer(features.astype(float), np.array([good[r.votes] for r in rows]))
+    features = np.empty((len(rows), FEATURES), np.float32)
+    for i, row in enumerate(rows):
+        features[i] = np.frombuffer(row.features, np.float32)
+    return fit_scorer(features, np.array([good[r.votes] for r in rows]))
 
 
 def quality_score(weights: np.ndarray):
