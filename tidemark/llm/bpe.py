@@ -137,7 +137,7 @@ class PairEncoder:
 def pair_encoder(path: str) -> tuple[PairEncoder, WordEncoder]:
     """One encoder a Python worker, with the words it has seen."""
     encoder = PairEncoder(path)
-    return encoder, WordEncoder(encoder.encode)
+    return encoder, WordEncoder(encoder.encode, remembered=300_000)
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: str, keep_ids: bool = False) -> DataFrame:
@@ -152,7 +152,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, keep_ids: bool = False)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, encode = pair_encoder(vocabulary)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 2 << 20):
                 ids, ends = encode(utf8(part.column("text")))
                 texts = np.split(ids, ends[:-1])
                 columns = {
