@@ -42,7 +42,8 @@ def presence(text: bytes) -> np.ndarray:
 def _unit(sets: np.ndarray) -> np.ndarray:
     """Presence sets as vectors of length one, whose products are kernels."""
     rows = sets.astype(np.float32)
-    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    rows /= np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    return rows
 
 
 @dataclass
@@ -65,15 +66,15 @@ def fit(sets: np.ndarray, languages: list[str], landmarks: int, ridge: float = 1
     marks = rows[np.concatenate([np.flatnonzero(of == i)[:landmarks] for i in range(len(names))])]
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     useful = values > 1e-6 * values[-1]
-    to_features = marks.T @ (vectors[:, useful] / np.sqrt(values[useful]))  # bucket by feature
+    to_features = marks.T @ (vectors[:, useful] / np.sqrt(values[useful])).astype(np.float32)  # bucket by feature
     features = rows @ to_features
     weight = 1 / np.bincount(of)[of]  # every language counts alike
     target = (of[:, None] == np.arange(len(names))).astype(np.float64)
     normal = features.T @ (features * weight[:, None]) + ridge * np.eye(features.shape[1])
-    return LanguageModel(names, (to_features @ np.linalg.solve(normal, features.T @ (target * weight[:, None]))).astype(np.float32))
+    return LanguageModel(names, to_features @ np.linalg.solve(normal, features.T @ (target * weight[:, None])).astype(np.float32))
 
 
-def fit_language_model(labelled: DataFrame, per_language: int = 300, landmarks: int = 80) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, per_language: int = 200, landmarks: int = 60) -> LanguageModel:
     """Fit on ``labelled`` (id, text, lang): ``per_language`` texts of each
     language, chosen by a hash of their ids. Null languages and null or
     empty texts don't take part."""
