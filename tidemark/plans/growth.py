@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators import bursts, reports, retention, revisions
 from tidemark.operators import growth as g
-from tidemark.operators import reports
 from tidemark.schemas import EVENT_LOG
 from tidemark.session import use_utc
 from tidemark.sources.tables import read_table
@@ -74,3 +74,23 @@ def growth_composition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quick_ratio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quick_ratio_trend(monthly_growth_summary(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new contributors are active later on."""
+    return retention.cohort_retention(g.user_activity(event_log(spark, data_dir)))
+
+
+def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk of leaving, for each contributor active just before the last month."""
+    return retention.churn_risk(event_log(spark, data_dir))
+
+
+def contribution_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Several contributions of one user in quick succession."""
+    return bursts.contribution_bursts(event_log(spark, data_dir))
+
+
+def growth_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth counts as known when each month ended, and as known now."""
+    return revisions.growth_revisions(event_log(spark, data_dir))
