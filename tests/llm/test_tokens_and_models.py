@@ -66,6 +66,14 @@ def test_archives_round_trip(spark):
     assert [found[i].type for i in (-5, 6, 1 << 62)] == ["response"] * 3
 
 
+def test_pages_without_an_id_are_captures_of_their_own(spark):
+    rows = [(None, None, "a", b"1" * 20, None), (None, "http://b", "bb", b"2" * 20, None), (0, "http://c", None, b"3" * 20, None)]
+    folder = run_folder(spark, "warc-test")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string, digest binary, refers_to long").coalesce(1), folder)
+    found = warc.assemble(warc.read_archives(spark, folder)).collect()
+    assert sorted((r.metadata.get("page-id", ""), r.response.payload_bytes) for r in found) == [("", 1), ("", 2), ("0", 0)]
+
+
 def test_languages(spark, texts, rng):
     # two made-up languages with letters of their own habits
     vowels = [(1000 + i, sentence(rng, 12).translate(str.maketrans("tnshrdl", "ouaieyo")), "vv") for i in range(120)]

@@ -155,7 +155,8 @@ def copied_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> D
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that copy a test item, all columns."""
+    """``docs`` without those that copy a test item, all columns. Documents
+    without an id can't be named, so they stay, copies or not."""
     found = written(copied_items(docs.select(F.col("doc_id").alias("id"), "text"), benchmark).select("doc_id").distinct(), "contaminated")
     return docs.join(found, docs["doc_id"] == found["doc_id"], "left_anti")
 

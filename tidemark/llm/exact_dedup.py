@@ -39,8 +39,8 @@ def content_digest(texts: pa.Array) -> pa.Array:
 
 
 def _better(a: tuple, b: tuple) -> tuple:
-    """Of two (characters, id): more characters, then the smaller id; a null id is last."""
-    rank = lambda x: (-x[0], x[1] is None, x[1] or 0)
+    """Of two (characters, id): one with an id, then more characters, then the smaller id."""
+    rank = lambda x: (x[1] is None, -x[0], x[1] or 0)
     return a if rank(a) <= rank(b) else b
 
 
@@ -127,7 +127,8 @@ def exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
 
     Of equal texts the one with the most characters stays, then the one with
     the smallest id. Null and blank texts equal the empty text. Rows that
-    repeat an id share its fate. No rows give no rows.
+    repeat both id and text share their fate. A row without an id stands for
+    others only if none of them has one. No rows give no rows.
     """
     rows = docs.select("id", content_digest("text").alias("digest"))
     copies = content_groups(docs, table_bytes).where(F.col("rows") > 1)
@@ -142,7 +143,8 @@ def exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns."""
+    """``docs`` with one document of each group of equal texts, all columns.
+    Documents without an id can't be named, so they stay, copies or not."""
     fates = exact_duplicates(docs.select(F.col("doc_id").alias("id"), "text"))
     dropped = written(fates.where(~F.col("kept")).select(F.col("id").alias("doc_id")), "duplicates")
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")

@@ -216,7 +216,8 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with the first document of each group, all columns."""
+    """``docs`` with the first document of each group, all columns. Documents
+    without an id can't be named, so they stay, copies or not."""
     groups = near_duplicates(docs.select(F.col("doc_id").alias("id"), "text"), shingle, max_bits)
     dropped = written(groups.where(F.col("component_id") != F.col("id")).select(F.col("id").alias("doc_id")), "near-duplicates")
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")

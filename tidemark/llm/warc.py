@@ -32,16 +32,20 @@ REVISIT_BYTES = 1000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 DATE = "1970-01-01T00:00:00Z"
 KINDS = ("response", "request", "metadata")
+# Added to the kind in the record ids of pages without an id.
+UNNAMED = 16
 
 RECORD = "record_id string, type string, concurrent_to string, refers_to string, uri string, payload_bytes long, payload_digest string, fields map<string,string>"
 
 
-def record_id(kind: str, page_id: int) -> str:
+def record_id(kind: str, page_id: int | None, place: int = 0) -> str:
     """A record's id: a UUID of the free-form version 8 that holds the kind
     in its first digits and the page id in its last sixteen, around the
-    version and variant digits."""
-    digits = f"{page_id & (1 << 64) - 1:016x}"
-    return f"<urn:uuid:{KINDS.index(kind):08x}-{digits[:4]}-8{digits[4:7]}-8{digits[7:10]}-{digits[10:]:0>12}>"
+    version and variant digits. A page without an id goes by its ``place``
+    in the archives."""
+    number = KINDS.index(kind) + (UNNAMED if page_id is None else 0)
+    digits = f"{(place if page_id is None else page_id) & (1 << 64) - 1:016x}"
+    return f"<urn:uuid:{number:08x}-{digits[:4]}-8{digits[4:7]}-8{digits[7:10]}-{digits[10:]:0>12}>"
 
 
 def page_of(record: str) -> int:
@@ -56,10 +60,10 @@ def _record(headers: dict[str, str], block: bytes) -> bytes:
     return gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 3, mtime=0)
 
 
-def capture(page_id: int, uri: str, payload: bytes, digest: bytes, refers_to: int | None) -> bytes:
+def capture(page_id: int | None, uri: str, payload: bytes, digest: bytes, refers_to: int | None, place: int = 0) -> bytes:
     """The three records of one page, its payload left out if it revisits."""
     uri = re.sub(r"\s", "%20", uri)
-    response, path = record_id("response", page_id), "/" + uri.partition("://")[2].partition("/")[2]
+    response, path = record_id("response", page_id, place), "/" + uri.partition("://")[2].partition("/")[2]
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     common = {"WARC-Date": DATE, "WARC-Target-URI": uri}
     found = common | {
@@ -70,13 +74,13 @@ def capture(page_id: int, uri: str, payload: bytes, digest: bytes, refers_to: in
         "WARC-Refers-To": None if refers_to is None else record_id("response", refers_to),
         "Content-Type": "application/http; msgtype=response",
     }
-    asked = common | {"WARC-Type": "request", "WARC-Record-ID": record_id("request", page_id), "WARC-Concurrent-To": response, "Content-Type": "application/http; msgtype=request"}
-    about = common | {"WARC-Type": "metadata", "WARC-Record-ID": record_id("metadata", page_id), "WARC-Concurrent-To": response, "Content-Type": "application/warc-fields"}
+    asked = common | {"WARC-Type": "request", "WARC-Record-ID": record_id("request", page_id, place), "WARC-Concurrent-To": response, "Content-Type": "application/http; msgtype=request"}
+    about = common | {"WARC-Type": "metadata", "WARC-Record-ID": record_id("metadata", page_id, place), "WARC-Concurrent-To": response, "Content-Type": "application/warc-fields"}
     return b"".join(
         [
             _record(asked, f"GET {path} HTTP/1.1\r\nHost: {uri.partition('://')[2].partition('/')[0]}\r\n\r\n".encode()),
             _record(found, http + (payload if refers_to is None else b"")),
-            _record(about, f"page-id: {page_id}\r\n".encode()),
+            _record(about, b"" if page_id is None else f"page-id: {page_id}\r\n".encode()),
         ]
     )
 
@@ -87,19 +91,21 @@ def _location(path: str) -> tuple[fs.FileSystem, str]:
 
 def write_archives(pages: DataFrame, folder: str) -> None:
     """Write ``pages`` (page_id, url, html, digest, refers_to) to ``folder``,
-    one archive a task. An archive appears under its name only when it is
+    one archive a task. Rows that repeat a page_id get the same record ids and
+    so are read back as one capture; each row without one is a capture of its
+    own. An archive appears under its name only when it is
     complete, so a task that runs again replaces its own."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = _location(folder)
         name = f"{base}/part-{TaskContext.get().partitionId():06d}.warc.gz"
-        part, rows = f"{base}/.{uuid.uuid4().hex}", 0
+        part, rows, first = f"{base}/.{uuid.uuid4().hex}", 0, TaskContext.get().partitionId() << 40
         system.create_dir(base, recursive=True)
         with system.open_output_stream(part, compression=None) as out:
             for batch in batches:
                 columns = [batch.column(c).to_pylist() for c in ("page_id", "url", "digest", "refers_to")]
                 for page_id, url, digest, refers_to, html in zip(*columns, utf8(batch.column("html"))):
-                    out.write(capture(page_id, url or "", html, digest, refers_to))
+                    out.write(capture(page_id, url or "", html, digest, refers_to, first + rows))
                     rows += 1
         system.move(part, name)
         yield pa.RecordBatch.from_pydict({"rows": pa.array([rows], pa.int64())})
