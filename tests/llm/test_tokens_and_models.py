@@ -115,3 +115,12 @@ def test_copied_items(spark, rng, texts):
     found = {(r.doc_id, r.item_id) for r in decontaminate.copied_items(docs, benchmark).collect()}
     assert found == {(200, 0), (201, 1)} | {(300 + i, 3) for i in range(50)}
     assert decontaminate.copied_items(docs, benchmark.limit(0)).count() == 0
+
+
+def test_frequent_edited_copies_are_found(spark, rng):
+    item = sentence(rng, 30)
+    edited = item.split()
+    edited[16], edited[21], edited[26] = "changed", "also", "here"
+    docs = [(0, item)] + [(i, " ".join(edited)) for i in range(1, 41)]
+    found = decontaminate.copied_items(spark.createDataFrame(docs, "id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id: r.similarity for r in found.collect()} == {0: 1.0} | {i: 0.875 for i in range(1, 41)}

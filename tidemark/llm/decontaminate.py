@@ -1,9 +1,8 @@
 """Removal of test items from training text.
 
-Five-word seeds of the test items are looked for in every document. Seeds
-that are rare among those of their item pick the passages worth a closer
-look, and a Smith-Waterman alignment of words scores each against the item,
-which also finds edited copies.
+Five-word seeds of the test items are looked for in every document, and a
+Smith-Waterman alignment of words scores each passage that holds some
+against the item, which also finds edited copies.
 """
 
 from __future__ import annotations
@@ -19,9 +18,6 @@ from tidemark.llm.common import documents, ragged, utf8, written
 from tidemark.sources.tables import read_table
 
 SEED_WORDS = 5
-# A seed is rare if at most so many times as many passages hold it as hold
-# the item's median seed.
-RARE = 4
 # Words beside an item's expected place that still belong to a passage.
 MARGIN = 10
 MATCH, MISMATCH, GAP = 1.0, -0.25, -0.25
@@ -60,8 +56,8 @@ class Items:
             key = key * base + words[i : len(words) - SEED_WORDS + 1 + i]
         return key
 
-    def passages(self, text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Item, seeds and words of each passage of a text that shares seeds
+    def passages(self, text: bytes) -> Iterator[tuple[int, np.ndarray]]:
+        """Item and words of each passage of a text that shares seeds
         with an item. Words that no item has are -1."""
         get = self.numbers.get
         words = np.array([get(w, -1) for w in plain_words(text)], np.int64)
@@ -82,7 +78,7 @@ class Items:
         for run in np.split(np.arange(len(hits)), new):
             i = int(item[run[0]])
             begin, end = max(0, starts[run[0]] - MARGIN), starts[run[-1]] + len(self.words[i]) + MARGIN
-            yield i, np.unique(hits[run]), words[begin:end]
+            yield i, words[begin:end]
 
 
 def align(item: np.ndarray, passages: list[np.ndarray]) -> np.ndarray:
@@ -110,8 +106,8 @@ def _matches(docs: DataFrame, items: Items, least: float) -> DataFrame:
         for batch in batches:
             found = [(d, *p) for d, t in zip(batch.column("id").to_pylist(), utf8(batch.column("text"))) for p in items.passages(t)]
             for start in range(0, len(found), 5000):
-                ids, item, seeds, words = zip(*found[start : start + 5000])
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(item, pa.int32()), pa.array(seeds, pa.list_(pa.int32())), pa.array(words, pa.list_(pa.int64()))], ["id", "item", "seeds", "words"])
+                ids, item, words = zip(*found[start : start + 5000])
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(item, pa.int32()), pa.array(words, pa.list_(pa.int64()))], ["id", "item", "words"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,14 +120,8 @@ def _matches(docs: DataFrame, items: Items, least: float) -> DataFrame:
             item_ids = pa.array([items.ids[i] for i in item], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("id"), item_ids, pa.array(similarity)], ["doc_id", "item_id", "similarity"])
 
-    passages = written(docs.mapInArrow(find, "id long, item int, seeds array<int>, words array<long>"), "passages")
-    held = passages.select("item", F.explode("seeds").alias("seed")).groupBy("item", "seed").agg(F.count(F.lit(1)).alias("passages"))
-    usual = held.groupBy("item").agg(F.median("passages").alias("usual"))
-    common = held.join(usual, "item").where(F.col("passages") > RARE * F.col("usual")).agg(F.collect_set("seed").alias("common"))
-    # at most every seed of the block's items, whose size is bounded
-    common = common.first().common
-    rare = passages.where(F.size(F.array_except("seeds", F.array(*map(F.lit, common)).cast("array<int>"))) > 0)
-    return rare.select("id", "item", "words").mapInArrow(score, "doc_id long, item_id long, similarity double").where(F.col("similarity") >= least)
+    passages = written(docs.mapInArrow(find, "id long, item int, words array<long>"), "passages")
+    return passages.mapInArrow(score, "doc_id long, item_id long, similarity double").where(F.col("similarity") >= least)
 
 
 def copied_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFrame:
