@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import unicodedata
 import zlib
 
 import numpy as np
@@ -124,3 +125,10 @@ def test_frequent_edited_copies_are_found(spark, rng):
     docs = [(0, item)] + [(i, " ".join(edited)) for i in range(1, 41)]
     found = decontaminate.copied_items(spark.createDataFrame(docs, "id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert {r.doc_id: r.similarity for r in found.collect()} == {0: 1.0} | {i: 0.875 for i in range(1, 41)}
+
+
+def test_copies_in_capitals_or_decomposed_letters_are_found(spark):
+    item = "La canción número ocho también sonó después según José, así terminó él; die Straße führt über größere Brücken"
+    docs = [(1, item.upper()), (2, unicodedata.normalize("NFD", item)), (3, item)]
+    found = decontaminate.copied_items(spark.createDataFrame(docs, "id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id: r.similarity for r in found.collect()} == {1: 1.0, 2: 1.0, 3: 1.0}

@@ -8,6 +8,7 @@ against the item, which also finds edited copies.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,15 @@ MARGIN = 10
 MATCH, MISMATCH, GAP = 1.0, -0.25, -0.25
 ITEM_BYTES = 16 << 20
 
-# Punctuation counts as white space, capitals as small letters.
+# ASCII punctuation counts as white space, capitals as small letters.
 PLAIN = bytes(ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 
 
 def plain_words(text: bytes) -> list[bytes]:
+    """The words of a text, the same however its letters are composed and
+    whether they are capitals or not."""
+    if not text.isascii():
+        text = normalize("NFC", text.decode(errors="replace").casefold()).encode()
     return text.translate(PLAIN).split()
 
 
