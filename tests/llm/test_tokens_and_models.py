@@ -132,3 +132,11 @@ def test_copies_in_capitals_or_decomposed_letters_are_found(spark):
     docs = [(1, item.upper()), (2, unicodedata.normalize("NFD", item)), (3, item)]
     found = decontaminate.copied_items(spark.createDataFrame(docs, "id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert {r.doc_id: r.similarity for r in found.collect()} == {1: 1.0, 2: 1.0, 3: 1.0}
+
+
+def test_copies_without_long_unchanged_runs_are_found(spark, rng):
+    item = sentence(rng, 19)
+    changed = " ".join("new" if i % 4 == 3 else w for i, w in enumerate(item.split()))
+    docs = [(1, f"{sentence(rng, 200)} {changed} {sentence(rng, 90)}"), (2, item.replace(" ", " more ")), (3, " ".join(item.split()[:11]))]
+    found = decontaminate.copied_items(spark.createDataFrame(docs, "id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id: r.similarity for r in found.collect()} == {1: (15 - 4 / 4) / 19, 2: (19 - 18 / 4) / 19}
