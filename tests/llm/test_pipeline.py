@@ -39,7 +39,7 @@ def test_stages_drop_only_what_they_should(spark, folder, texts):
     assert {*good} - {*exact} == copies - longest
     assert {*exact} - {*near} == {400}
     assert {*near} - {*clean} == {401}
-    assert tokens == clean and clean.count(None) == 2 and clean.count(7) == 2
+    assert tokens == clean and clean.count(None) == 1 and clean.count(7) == 1
 
 
 def test_no_documents(spark, folder, tmp_path):

@@ -28,6 +28,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` written with a number for each row: row, and doc with all
+    columns. Ids may be missing or repeat; these numbers tell rows apart."""
+    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+
+
+def without(rows: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
+    """The documents of ``rows`` (see ``numbered``) but for those whose row
+    is in ``dropped``."""
+    return rows.join(written(dropped.select("row"), name), "row", "left_anti").select("doc.*")
+
+
 def documents(spark, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 

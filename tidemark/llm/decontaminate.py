@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import documents, ragged, utf8, written
+from tidemark.llm.common import documents, numbered, ragged, utf8, without, written
 from tidemark.sources.tables import read_table
 
 # Fewer words in common can't be told from chance.
@@ -163,10 +163,11 @@ def copied_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> D
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that copy a test item, all columns. Documents
-    without an id can't be named, so they stay, copies or not."""
-    found = written(copied_items(docs.select(F.col("doc_id").alias("id"), "text"), benchmark).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, docs["doc_id"] == found["doc_id"], "left_anti")
+    """``docs`` without the rows that copy a test item, all columns. Rows may
+    lack or repeat ids."""
+    rows = numbered(docs)
+    found = copied_items(rows.select(F.col("row").alias("id"), "doc.text"), benchmark)
+    return without(rows, found.select(F.col("doc_id").alias("row")).distinct(), "contaminated")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

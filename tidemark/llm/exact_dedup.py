@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from tidemark.llm.common import documents, look_up, utf8, written
+from tidemark.llm.common import documents, look_up, numbered, utf8, without, written
 
 WHITE_SPACE = b" \t\n\v\f\r"
 TABLE_BYTES = 96 << 20
 
-GROUPS = pa.schema([("content", pa.binary()), ("digest", pa.binary()), ("rows", pa.int64()), ("chars", pa.int64()), ("id", pa.int64())])
-GROUPS_DDL = "content binary, digest binary, rows long, chars long, id long"
+GROUPS = pa.schema([("content", pa.binary()), ("digest", pa.binary()), ("rows", pa.int64()), ("chars", pa.int64()), ("id", pa.int64()), ("row", pa.int64())])
+GROUPS_DDL = "content binary, digest binary, rows long, chars long, id long, row long"
 
 
 def contents(texts: pa.Array) -> list[bytes]:
@@ -39,8 +39,8 @@ def content_digest(texts: pa.Array) -> pa.Array:
 
 
 def _better(a: tuple, b: tuple) -> tuple:
-    """Of two (characters, id): one with an id, then more characters, then the smaller id."""
-    rank = lambda x: (x[1] is None, -x[0], x[1] or 0)
+    """Of two (characters, id, row): one with an id, then more characters, then the smaller id, then the smaller row."""
+    rank = lambda x: (x[1] is None, -x[0], x[1] or 0, x[2])
     return a if rank(a) <= rank(b) else b
 
 
@@ -61,6 +61,7 @@ def _groups(table: dict, settled: bool) -> Iterator[pa.RecordBatch]:
                 pa.array([rows for _, (rows, _) in part], pa.int64()),
                 pa.array([best[0] for _, (_, best) in part], pa.int64()),
                 pa.array([best[1] for _, (_, best) in part], pa.int64()),
+                pa.array([best[2] for _, (_, best) in part], pa.int64()),
             ],
             schema=GROUPS,
         )
@@ -73,10 +74,10 @@ def _merge_own_copies(table_bytes: int):
         table, held = {}, 0
         for batch in batches:
             chars = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_pylist()
-            for content, n, doc_id in zip(contents(batch.column("text")), chars, batch.column("id").to_pylist()):
+            for content, *best in zip(contents(batch.column("text")), chars, batch.column("id").to_pylist(), batch.column("row").to_pylist()):
                 if content not in table:
                     held += len(content)
-                _merge(table, content, 1, (n, doc_id))
+                _merge(table, content, 1, tuple(best))
                 if held > table_bytes:
                     yield from _groups(table, settled=False)
                     table, held = {}, 0
@@ -93,7 +94,7 @@ def _fill_bucket(table_bytes: int):
         for batch in batches:
             left_over = {}
             for row in batch.to_pylist():
-                content, best = row["content"], (row["chars"], row["id"])
+                content, best = row["content"], (row["chars"], row["id"], row["row"])
                 if content in table or not table or held + len(content) <= table_bytes:
                     held += 0 if content in table else len(content)
                     _merge(table, content, row["rows"], best)
@@ -106,14 +107,14 @@ def _fill_bucket(table_bytes: int):
 
 
 def content_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
-    """One row per distinct content of ``docs`` (id, text): digest, rows,
-    and the id of the row to keep."""
-    pending = docs.select("id", "text").mapInArrow(_merge_own_copies(table_bytes), GROUPS_DDL)
+    """One row per distinct content of ``docs`` (row, id, text): digest,
+    rows, and the id and row of the one to keep."""
+    pending = docs.select("row", "id", "text").mapInArrow(_merge_own_copies(table_bytes), GROUPS_DDL)
     settled, level = None, 0
     while True:
         buckets = pending.repartition(F.xxhash64("content", F.lit(level)))
         step = written(buckets.mapInArrow(_fill_bucket(table_bytes), GROUPS_DDL), "content-groups")
-        done = step.where(F.col("digest").isNotNull()).select("digest", "rows", F.col("id").alias("keep_id"))
+        done = step.where(F.col("digest").isNotNull()).select("digest", "rows", F.col("id").alias("keep_id"), F.col("row").alias("keep_row"))
         settled = done if settled is None else settled.unionByName(done)
         pending = step.where(F.col("digest").isNull())
         if pending.isEmpty():
@@ -131,7 +132,7 @@ def exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
     others only if none of them has one. No rows give no rows.
     """
     rows = docs.select("id", content_digest("text").alias("digest"))
-    copies = content_groups(docs, table_bytes).where(F.col("rows") > 1)
+    copies = content_groups(docs.withColumn("row", F.lit(0).cast("long")), table_bytes).where(F.col("rows") > 1)
     keep_id = F.coalesce("keep_id", "id")
     return look_up(rows, copies, "digest", "id").select(
         "id",
@@ -143,11 +144,13 @@ def exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns.
-    Documents without an id can't be named, so they stay, copies or not."""
-    fates = exact_duplicates(docs.select(F.col("doc_id").alias("id"), "text"))
-    dropped = written(fates.where(~F.col("kept")).select(F.col("id").alias("doc_id")), "duplicates")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    """``docs`` with one row of each group of equal texts, all columns. The
+    same one stays as in ``exact_duplicates``; rows may lack or repeat ids."""
+    rows = numbered(docs)
+    texts = rows.select("row", F.col("doc.doc_id").alias("id"), F.col("doc.text").alias("text"))
+    copies = content_groups(texts).where(F.col("rows") > 1).select("digest", "keep_row")
+    fates = look_up(texts.select("row", content_digest("text").alias("digest")), copies, "digest", "row")
+    return without(rows, fates.where(F.col("row") != F.col("keep_row")), "duplicates")
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

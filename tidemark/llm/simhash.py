@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from tidemark.llm.common import documents, look_up, utf8, written
+from tidemark.llm.common import documents, look_up, numbered, utf8, without, written
 
 BITS = 64
 SEED = 42
@@ -216,11 +216,15 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with the first document of each group, all columns. Documents
-    without an id can't be named, so they stay, copies or not."""
-    groups = near_duplicates(docs.select(F.col("doc_id").alias("id"), "text"), shingle, max_bits)
-    dropped = written(groups.where(F.col("component_id") != F.col("id")).select(F.col("id").alias("doc_id")), "near-duplicates")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    """``docs`` with one row of each group, all columns: the one with the
+    least id. Rows may lack or repeat ids."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("row").alias("id"), "doc.text"), shingle, max_bits).select(F.col("id").alias("row"), "component_id")
+    groups = written(groups.join(rows.select("row", "doc.doc_id"), "row"), "near-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("keep_row")
+    several = groups.groupBy("component_id").agg(first, F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+    fates = look_up(groups, several.select("component_id", "keep_row"), "component_id", "row")
+    return without(rows, fates.where(F.col("row") != F.col("keep_row")), "near-duplicates")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
