@@ -19,11 +19,13 @@ def _line_hashes(lines: Column) -> Column:
 
 def boilerplate_lines(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
     """Per host, the hashes of the lines that at least ``min_pages`` pages
-    and more than ``ratio`` of all its pages carry. A host has fewer than
-    (mean lines of a page) / ratio of them."""
-    hashes = F.array_distinct(_line_hashes(F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")))
-    carried = pages.select("host", F.explode(hashes).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("carrying"))
-    totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    and more than ``ratio`` of all its pages carry. Pages with the same lines
+    count once, or the text of many copies would pass for boilerplate. A host
+    has fewer than (mean lines of a page) / ratio of them."""
+    lines = F.array_distinct(_line_hashes(F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")))
+    texts = written(pages.select("host", lines.alias("lines")).distinct(), "distinct-pages")
+    carried = texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("carrying"))
+    totals = texts.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     return (
         carried.where(F.col("carrying") >= min_pages)
         .join(totals, "host")
@@ -38,8 +40,8 @@ def drop_boilerplate(pages: DataFrame, ratio: float = 0.02, min_pages: int = 3)
 
     Returns id, host, text, lines (before) and dropped_lines. Blank lines
     stay and are never boilerplate; a null text stays null with no lines;
-    pages without a host count as one nameless host; repeated rows count as
-    pages of their own. The other lines keep their order.
+    pages without a host count as one nameless host; copies of a page count
+    as one. The other lines keep their order.
     """
     pages = pages.select("id", F.coalesce("host", F.lit("")).alias("host"), "text")
     common = written(boilerplate_lines(pages, ratio, min_pages), "boilerplate")
