@@ -105,6 +105,17 @@ def test_quality_of_odd_rows(docs, spark):
     assert quality.keep_good_text(docs.withColumnRenamed("id", "doc_id").limit(0)).count() == 0
 
 
+def test_quality_learns_from_a_bounded_sample(spark, rng, monkeypatch):
+    """Of rows without ids too, and each distinct row once."""
+    sizes, fit = [], quality.fit_scorer
+    monkeypatch.setattr(quality, "fit_scorer", lambda features, good: sizes.append(len(features)) or fit(features, good))
+    rows = [(None, sentence(rng, 12)) for _ in range(1000)] + [(None, "the same text again")] * 1000
+    docs = spark.createDataFrame(rows, "id long, text string")
+    quality.fit_quality(docs, sample=100)
+    quality.fit_quality(docs, sample=5000)
+    assert 50 < sizes[0] <= 200 and sizes[1] == 1001
+
+
 def test_copied_items(spark, rng, texts):
     items = [(i, sentence(rng, 30)) for i in range(8)] + [(50, "too short"), (51, None), (52, "")]
     edited = items[1][1].split()

@@ -139,23 +139,31 @@ def fit_scorer(features: np.ndarray, good: np.ndarray, ridge: float = 0.02) -> n
 
 def fit_quality(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     """The scorer's weights, learned from ``docs`` (id, text) alone: votes
-    on all rows, features of about ``sample`` of them, chosen by id. Null and
-    blank texts teach nothing."""
+    on all rows, features of about ``sample`` distinct ones, chosen by a hash
+    of id and text. Null and blank texts teach nothing."""
+
+    words = docs.where(F.col("text").rlike("[^ \\t-\\r]")).select(F.xxhash64("id", "text").alias("key"), "text")
+    distinct = words.agg(F.approx_count_distinct("key")).first()[0]
+    last = min((1 << 63) - 1, int(sample / max(1, distinct) * (1 << 64)) - (1 << 63))
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             for part in slices(batch, "text"):
-                read = [read_text(t) for t in utf8(part.column("text"))]
-                chosen = part.column("chosen").to_pylist()
-                features = [x.astype(np.float32).tobytes() if c else None for (_, x), c in zip(read, chosen)]
-                yield pa.RecordBatch.from_arrays([pa.array([pattern(t) for t, _ in read], pa.int64()), pa.array(features, pa.binary())], ["votes", "features"])
-
-    share = min(1.0, sample / max(1, docs.count()))
-    chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20))
-    words = docs.where(F.col("text").rlike("[^ \\t-\\r]"))
-    voted = written(words.select("text", chosen.alias("chosen")).mapInArrow(votes, "votes long, features binary"), "votes")
+                patterns, features = [], []
+                for key, text in zip(part.column("key").to_pylist(), utf8(part.column("text"))):
+                    traits, x = read_text(text)
+                    chosen = key <= last and key not in seen
+                    if chosen:
+                        seen.add(key)
+                    patterns.append(pattern(traits))
+                    features.append(x.astype(np.float32).tobytes() if chosen else None)
+                yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(patterns, pa.int64()), pa.array(features, pa.binary())], ["key", "votes", "features"])
+
+    voted = written(words.mapInArrow(votes, "key long, votes long, features binary"), "votes")
     good = trust({r.votes: r["count"] for r in voted.groupBy("votes").count().orderBy("votes").collect()})
-    rows = voted.where(F.col("features").isNotNull()).collect()
+    # the limit only guards the driver: about half as many are chosen
+    rows = voted.where(F.col("features").isNotNull()).dropDuplicates(["key"]).orderBy("key").limit(2 * sample).collect()
     features = np.empty((len(rows), FEATURES), np.float32)
     for i, row in enumerate(rows):
         features[i] = np.frombuffer(row.features, np.float32)
