@@ -85,3 +85,14 @@ def test_decode_matches_brute_force(spark, values):
         for r in df.collect()
     ]
     assert got == [brute_force(v) for v in values]
+
+
+def test_only_whole_objects_count_and_numbers_keep_their_text(spark):
+    good = '{"event_id": 5.10, "event_type": 1e3, "actor_login": "say \\"event_id\\": 7,", "repo_name": -0.50, "event_created_at": "2026-07-03"}'
+    # Made up to be broken in ways that a lenient reader accepts.
+    broken = [good + ',"x":2', good + ", {}", good + '],"x":[1', good + '],"end":1}', good + '},"end":1}', good + " {}", "[" + good + "]", good[:-1]]
+    rows = [(i, datetime(2026, 7, 1), v) for i, v in enumerate([good, " \n" + good + " ", *broken])]
+    found = decoded(spark.createDataFrame(rows, MESSAGES)).orderBy("message_id").collect()
+    fields = ("5.10", "1e3", 'say "event_id": 7,', "-0.50", None)
+    assert [(r.event_id, r.event_type, r.actor_login, r.repo_name, r.reason) for r in found[:2]] == [fields] * 2
+    assert [(r.value, r.reason) for r in found[2:]] == [(v, "not_json") for v in broken]

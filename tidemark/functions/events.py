@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 from tidemark.schemas import CORRUPT_COLUMN, EVENT_FIELDS, MESSAGE_JSON
 
@@ -77,22 +77,38 @@ def backfill_id(user: Column | str, month_text: Column | str) -> Column:
 def decode_message(value: Column | str = "value") -> Column:
     """Decode a message into a struct of the five fields as text.
 
-    A JSON number is read as a number and written as text (``5.10`` gives
-    ``5.1``); null or absent keys give null; other keys are ignored. The
-    struct is null for a value that is not one whole JSON object.
+    A JSON number keeps its own text (``5.10`` stays ``5.10``); null or
+    absent keys give null; other keys are ignored. The struct is null for a
+    value that is not one whole JSON object.
     """
-    return whole_json(value, MESSAGE_JSON)
+    return whole_json(number_texts(value, EVENT_FIELDS), MESSAGE_JSON)
 
 
-def whole_json(text: Column | str, kind: DataType) -> Column:
-    """A text that is exactly one JSON value of this kind, else null.
+def number_texts(text: Column | str, keys: list[str]) -> Column:
+    """JSON text with the numbers under these keys in quotes. Read as
+    numbers, they would be written anew: ``1e3`` as ``1000.0``."""
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    pattern = rf'("(?:{"|".join(keys)})"\s*:\s*)({number})(?=\s*[,}}])'
+    return F.regexp_replace(_col(text).cast("string"), F.lit(pattern), F.lit('$1"$2"'))
+
+
+def whole_json(text: Column, kind: StructType | ArrayType) -> Column:
+    """A text that is exactly one JSON object or array, else null.
 
     Spark's reader stops after the first value of a text and would accept
-    whatever follows it, so the value is read as a field with another one
-    behind it."""
-    wrapper = StructType([StructField("m", kind), StructField("end", IntegerType()), StructField(CORRUPT_COLUMN, StringType())])
-    wrapped = F.concat(F.lit('{"m":'), _col(text).cast("string"), F.lit(',"end":1}'))
-    read = F.from_json(wrapped, wrapper, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    whatever follows it, so the value is read as the only element of an array
+    with another field behind it. A text could close that array itself; only
+    one that seems to is read a second time, without the array."""
+    alone = _wrapped('{"m":[', text, '],"end":1}', ArrayType(kind))
+    closes = text.rlike(r"\}\s*\]" if isinstance(kind, StructType) else r"\]\s*\]")
+    honest = ~closes | _wrapped('{"m":', text, ',"end":1}', kind).isNotNull()
+    return F.when((F.size(alone) == 1) & honest, F.get(alone, F.lit(0)))
+
+
+def _wrapped(before: str, text: Column, after: str, kind: DataType) -> Column:
+    schema = StructType([StructField("m", kind), StructField("end", IntegerType()), StructField(CORRUPT_COLUMN, StringType())])
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    read = F.from_json(F.concat(F.lit(before), text, F.lit(after)), schema, options)
     return F.when(read["end"].eqNullSafe(1) & read[CORRUPT_COLUMN].isNull(), read["m"])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from tidemark.functions.events import whole_json
+from tidemark.functions.events import number_texts, whole_json
 from tidemark.schemas import PAGE_EVENT
 
 MESSAGE_COLUMNS = ["event_id", "event_type", "actor_login", "repo_name", "event_created_at"]
@@ -20,7 +20,7 @@ def flatten_page_events(pages: DataFrame) -> DataFrame:
     """One row per element of each 200 page whose body is a JSON array:
     page_id, fetched_at, position and the five message fields as text."""
     # each element is decoded on its own, so an odd one costs only itself
-    elements = whole_json("body", ArrayType(StringType()))
+    elements = whole_json(number_texts("body", ["id", "type", "login", "name", "created_at"]), ArrayType(StringType()))
     texts = pages.where(F.col("http_status") == 200).select(
         "page_id", "fetched_at", F.posexplode(elements).alias("position", "element")
     )

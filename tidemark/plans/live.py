@@ -96,10 +96,8 @@ def window_counts_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct actors per window, at least 1 wherever there is
-    an event, as on a live chart."""
-    counts = win.window_counts(topic(spark, data_dir), exact=False)
-    return counts.withColumn("unique_active_users", F.greatest(F.lit(1), "unique_active_users").cast("bigint"))
+    """Approximate distinct actors per window; 0 where no message names one."""
+    return win.window_counts(topic(spark, data_dir), exact=False)
 
 
 def late_dropped_messages(spark: SparkSession, data_dir: str) -> DataFrame:

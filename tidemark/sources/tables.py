@@ -48,9 +48,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+        if not _is_missing(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _is_missing(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
 
 
 class KeyedTable:
@@ -86,9 +90,13 @@ class KeyedTable:
 
     def _ensure(self) -> None:
         """Create the appended part if it does not exist yet, as ``CREATE
-        TABLE IF NOT EXISTS``: appending no rows leaves one empty file that
-        carries the schema and changes nothing else."""
-        self.spark.createDataFrame([], self._stored_schema()).write.mode("append").parquet(self.path)
+        TABLE IF NOT EXISTS``: one empty file that carries the schema."""
+        try:
+            self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        except AnalysisException as err:
+            if not _is_missing(err):
+                raise
+            self.spark.createDataFrame([], self._stored_schema()).write.mode("append").parquet(self.path)
 
     def _stored_schema(self) -> StructType:
         if self.partition is None:
@@ -106,7 +114,7 @@ class KeyedTable:
             return appended
         return self.snapshot.select(*self.columns).unionByName(appended)
 
-    def new_rows(self, incoming: DataFrame) -> DataFrame:
+    def new_rows(self, incoming: DataFrame, key_range: tuple | None = None) -> DataFrame:
         """Incoming rows whose key is not stored yet (stored rows win).
 
         Only stored keys between the least and the greatest incoming key
@@ -114,9 +122,9 @@ class KeyedTable:
         time most files are skipped. The stored keys are first reduced to
         those that come in, so Spark moves the smaller side."""
         first = self.keys[0]
-        edges = incoming.agg(F.min(first).alias("low"), F.max(first).alias("high")).first()
-        stored = self.read().select(*self.keys).where(F.col(first).between(F.lit(edges.low), F.lit(edges.high)))
-        present = stored.join(incoming.select(*self.keys).distinct(), self.keys, "left_semi").distinct()
+        low, high = key_range or incoming.agg(F.min(first), F.max(first)).first()
+        stored = self.read().select(*self.keys).where(F.col(first).between(F.lit(low), F.lit(high)))
+        present = stored.join(incoming.select(*self.keys), self.keys, "left_semi")
         return incoming.join(present, self.keys, "left_anti")
 
     def insert_if_absent(
@@ -124,43 +132,47 @@ class KeyedTable:
         incoming: DataFrame,
         stamp: dict[str, Column] | None = None,
         size_hint: int | None = None,
+        key_range: tuple | None = None,
     ) -> int:
         """Append the incoming rows whose key is new; returns how many.
 
         ``incoming`` must hold one row per key. ``stamp`` maps columns to
         expressions filled at write time (``current_timestamp()`` for a
-        load time). The incoming rows are kept (memory, then disk) while
-        they are counted, which sizes the key check, and written; appended
-        rows are counted during the write, so the anti-join runs once,
-        before the table changes. A caller that already knows an upper bound
-        of the incoming rows passes it as ``size_hint`` and saves that pass.
+        load time). The incoming rows are computed once and kept (memory,
+        then disk) while their keys are checked and they are written; appended
+        rows are counted during the write. A caller that already knows an
+        upper bound of the incoming rows, or the least and greatest value of
+        their first key, passes them as ``size_hint`` and ``key_range`` and
+        saves a pass for each.
         """
-        if size_hint is not None:
-            return self._append(incoming, size_hint, stamp)
+        if size_hint == 0:
+            return 0
         incoming = incoming.persist()
         try:
-            return self._append(incoming, incoming.count(), stamp)
+            rows = incoming.count() if size_hint is None else size_hint
+            return self.append(self.new_rows(incoming, key_range), rows, stamp) if rows else 0
         finally:
             incoming.unpersist()
 
-    def _append(self, incoming: DataFrame, incoming_rows: int, stamp: dict[str, Column] | None) -> int:
-        if incoming_rows == 0:
-            return 0
-        rows = self.new_rows(incoming)
+    def append(self, rows: DataFrame, most: int, stamp: dict[str, Column] | None = None) -> int:
+        """Write rows whose keys are known to be new, ``most`` at most;
+        returns how many."""
         for name, expr in (stamp or {}).items():
             rows = rows.withColumn(name, expr)
         rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         if self.partition is not None:
             # a month is written by as many tasks as the batch could fill
             part = F.col(self.partition[0])
-            writers = F.lit(1 + incoming_rows // self.rows_per_writer)
+            writers = F.lit(1 + most // self.rows_per_writer)
             rows = rows.withColumn(self.partition[0], self.partition[1])
             rows = rows.repartition(part, F.pmod(F.xxhash64(*self.keys), writers))
             rows = rows.sortWithinPartitions(part, *self.keys)
         seen = Observation()
-        rows = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+        self._write(rows.observe(seen, F.count(F.lit(1)).alias("rows")))
+        return int(seen.get.get("rows", 0))
+
+    def _write(self, rows: DataFrame) -> None:
         writer = rows.write.mode("append")
         if self.partition is not None:
             writer = writer.partitionBy(self.partition[0])
         writer.parquet(self.path)
-        return int(seen.get.get("rows", 0))

@@ -84,9 +84,11 @@ def start_window_stream(
 
 
 class LateRows(StreamingQueryListener):
-    """Counts the input rows each window query drops as late, over its whole
-    run. Register it with ``spark.streams.addListener`` before the query
-    starts; Spark reports to it shortly after each micro-batch."""
+    """Tells whether a window query has dropped messages as late, over its
+    whole run. Spark counts them after a first aggregation, so late messages
+    of one window may count as one; ``tidemark.operators.corrections`` has
+    their exact number. Register it with ``spark.streams.addListener`` before
+    the query starts; Spark reports to it shortly after each micro-batch."""
 
     def __init__(self) -> None:
         self.dropped: Counter[str] = Counter()
