@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import bursts, reports, retention, revisions
+from tidemark.operators import bursts, intervals, reports, retention, revisions, selections
 from tidemark.operators import growth as g
 from tidemark.schemas import EVENT_LOG
 from tidemark.session import use_utc
@@ -94,3 +94,13 @@ def contribution_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth counts as known when each month ended, and as known now."""
     return revisions.growth_revisions(event_log(spark, data_dir))
+
+
+def quick_ratio_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's Quick Ratio with the range that chance could explain."""
+    return intervals.quick_ratio_interval(monthly_growth_summary(spark, data_dir))
+
+
+def growth_by_contribution_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated growth counts for every selection of contribution types."""
+    return selections.growth_by_selection(selections.monthly_users(event_log(spark, data_dir)))

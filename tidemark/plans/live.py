@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.events import month_of
 from tidemark.operators import messages as msg
-from tidemark.operators import reports
+from tidemark.operators import corrections, reports, spans
 from tidemark.operators import windows as win
 from tidemark.plans.growth import event_log
 from tidemark.schemas import EVENT_LOG, MESSAGES, WINDOWS
 from tidemark.session import run_folder, use_utc
 from tidemark.sources.tables import KeyedTable, read_table, spread_for_cpu, table_path
+from tidemark.sources.versions import new_version
 from tidemark.streaming.ingest import BATCH_REPORT, QUARANTINE, start_log_ingest
 from tidemark.streaming.live import run_live, wait_for_all
 from tidemark.streaming.sources import read_topic
+from tidemark.streaming.windows import start_window_stream
 
 
 def topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +102,34 @@ def window_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return win.window_counts(topic(spark, data_dir), exact=False)
 
 
+def active_users_by_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct actors per hour, per day and over the last day, from windows
+    stored with sketches of their actors."""
+    stored = KeyedTable(spark, run_folder(spark, "window-sketches"), spans.WINDOW_SKETCHES, ["window_start"])
+    stored.insert_if_absent(spans.window_sketches(topic(spark, data_dir)))
+    return spans.active_users_by_span(stored.read())
+
+
+def correct_windows(spark: SparkSession, landed: str, folder: str) -> DataFrame:
+    """Run the window stream over the messages landed since the last run, then
+    write the windows it has lost messages of, corrected, to a table of their
+    own; the stream's windows stay as they are. Returns the corrected windows.
+
+    ``folder``/accounts-*/ gets one row with what became of all messages."""
+    use_utc(spark)
+    windows = window_table(spark, folder)
+    stream = start_window_stream(read_topic(spark, landed, max_files_per_trigger=1), windows, f"{folder}/checkpoint-windows", trigger={"availableNow": True})
+    wait_for_all([stream])
+    messages = spread_for_cpu(spark.read.schema(MESSAGES).parquet(landed))
+    accounts = corrections.window_accounts(messages, windows.read(), corrections.open_windows(spark, f"{folder}/checkpoint-windows"))
+    version = new_version(folder, "accounts")
+    accounts.write.parquet(f"{version}/windows")
+    accounts = spark.read.schema(accounts.schema).parquet(f"{version}/windows")
+    corrections.message_account(accounts).write.parquet(f"{version}/messages")
+    corrections.corrected_windows(accounts).write.parquet(f"{version}/corrected")
+    return spark.read.parquet(f"{version}/corrected")
+
+
 def late_dropped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return win.late_dropped_messages(topic(spark, data_dir))
 

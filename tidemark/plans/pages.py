@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import feed
 from tidemark.operators import pages as pg
 from tidemark.plans.growth import summary_of_log
 from tidemark.plans.live import ingest_topic, log_table, window_table
@@ -40,6 +41,11 @@ def first_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     return pg.stateful_page_dedup(api_pages(spark, data_dir))
 
 
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaks in polling after which events may be missing."""
+    return feed.feed_gaps(api_pages(spark, data_dir))
+
+
 def publish_pages(spark: SparkSession, landed: str, folder: str) -> KeyedTable:
     """Run the page ingest stream over the pages in ``landed`` until drained;
     the returned table is the published topic. A later run goes on from its

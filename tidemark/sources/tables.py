@@ -48,13 +48,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if not _is_missing(err):
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def _is_missing(err: AnalysisException) -> bool:
-    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 class KeyedTable:
@@ -91,12 +87,7 @@ class KeyedTable:
     def _ensure(self) -> None:
         """Create the appended part if it does not exist yet, as ``CREATE
         TABLE IF NOT EXISTS``: one empty file that carries the schema."""
-        try:
-            self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        except AnalysisException as err:
-            if not _is_missing(err):
-                raise
-            self.spark.createDataFrame([], self._stored_schema()).write.mode("append").parquet(self.path)
+        self.spark.createDataFrame([], self._stored_schema()).write.mode("ignore").parquet(self.path)
 
     def _stored_schema(self) -> StructType:
         if self.partition is None:

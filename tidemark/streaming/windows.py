@@ -55,8 +55,6 @@ def windowed_activity(
 
 def write_windows_batch(batch: DataFrame, batch_id: int, windows: KeyedTable) -> int:
     """Store the windows a micro-batch emitted; stored bounds win."""
-    if batch.isEmpty():
-        return 0
     return windows.insert_if_absent(batch, stamp={"computed_at": F.current_timestamp()})
 
 
