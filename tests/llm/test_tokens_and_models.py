@@ -151,3 +151,21 @@ def test_copies_without_long_unchanged_runs_are_found(spark, rng):
     docs = [(1, f"{sentence(rng, 200)} {changed} {sentence(rng, 90)}"), (2, item.replace(" ", " more ")), (3, " ".join(item.split()[:11]))]
     found = decontaminate.copied_items(spark.createDataFrame(docs, "id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert {r.doc_id: r.similarity for r in found.collect()} == {1: (15 - 4 / 4) / 19, 2: (19 - 18 / 4) / 19}
+
+
+def test_remembered_words_are_bounded_by_their_size(vocabulary):
+    encoder = token_files.WordEncoder(bpe.PairEncoder(vocabulary).encode, remembered=1 << 20)
+    rng = random.Random(9)
+    for _ in range(12):  # made up: every paragraph of an unspaced script is one word
+        texts = ["".join(rng.choices("漢字仮名交文", k=20_000)).encode() for _ in range(5)]
+        encoder(texts)
+        assert sum(map(len, encoder.numbers)) < (1 << 20) + sum(map(len, texts))
+
+
+def test_punctuation_apart_from_words_encodes_alike(vocabulary):
+    rng, library = random.Random(4), Tokenizer.from_file(vocabulary)
+    texts = ["".join(rng.choices(["a", "B", "é", "×", "÷", "—", "½", "H̱", ".", ",", ")", "'s", "|", "<|endoftext|>", " ", "9"], k=30)) for _ in range(3000)]
+    ids = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    for encode in (bpe.pair_encoder(vocabulary)[1], token_files.library_encoder(vocabulary)):
+        found, ends = encode([t.encode() for t in texts])
+        assert [x.tolist() for x in np.split(found, ends[:-1])] == ids

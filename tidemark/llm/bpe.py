@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import documents, ragged, slices, utf8
-from tidemark.llm.words import WordEncoder
+from tidemark.llm.words import LATIN, WordEncoder
 
 WORD_END = "</w>"
 # How the tokenizer's text is split into words: contractions, runs of
@@ -114,7 +114,7 @@ class PairEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some texts in one array, and the number for each."""
-        split = [[t] if t.isascii() and t.isalpha() and t.islower() else self.words(t) for t in texts]
+        split = [[t.lower()] if LATIN.fullmatch(t) else self.words(t) for t in texts]
         flat = list(chain.from_iterable(split))
         special = np.fromiter((isinstance(w, int) for w in flat), bool, len(flat))
         ids, lengths = self.merge([w.encode() for w in flat if not isinstance(w, int)])
@@ -137,7 +137,7 @@ class PairEncoder:
 def pair_encoder(path: str) -> tuple[PairEncoder, WordEncoder]:
     """One encoder a Python worker, with the words it has seen."""
     encoder = PairEncoder(path)
-    return encoder, WordEncoder(encoder.encode, remembered=300_000)
+    return encoder, WordEncoder(encoder.encode, remembered=24 << 20)
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: str, keep_ids: bool = False) -> DataFrame:

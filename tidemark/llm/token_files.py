@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tidemark.llm.bpe import word_vocabulary
-from tidemark.llm.common import documents, slices, utf8
-from tidemark.llm.words import WordEncoder
+from tidemark.llm.bpe import byte_letters, word_vocabulary
+from tidemark.llm.common import documents, slices, utf8, written
+from tidemark.llm.words import LATIN, WordEncoder
 from tidemark.session import run_folder
 
 END = 1
@@ -37,8 +37,9 @@ ORC_OPTIONS = {
 
 @lru_cache(maxsize=2)
 def library_encoder(path: str) -> WordEncoder:
-    """The vocabulary's encoder, one a Python worker. Small ASCII letters
-    need no normalising or splitting, so the model alone encodes them."""
+    """The vocabulary's encoder, one a Python worker. Latin letters need no
+    normalising or splitting: the model alone encodes their small forms, given
+    byte by byte."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task a core
     from tokenizers import Tokenizer
 
@@ -47,10 +48,18 @@ def library_encoder(path: str) -> WordEncoder:
     tokenizer.no_padding()
     model = tokenizer.model
 
-    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        plain = [p.isascii() and p.isalpha() and p.islower() for p in pieces]
-        others = iter(tokenizer.encode_batch_fast([p for p, x in zip(pieces, plain) if not x], add_special_tokens=False))
-        ids = [[t.id for t in model.tokenize(p)] if x else next(others).ids for p, x in zip(pieces, plain)]
+    letters = str.maketrans(dict(enumerate(byte_letters())))
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        latin = [LATIN.fullmatch(w) is not None for w in words]
+        others = iter(tokenizer.encode_batch_fast([w for w, x in zip(words, latin) if not x], add_special_tokens=False))
+        ids = []
+        for word, x in zip(words, latin):
+            if x:
+                small = word.lower()
+                ids.append([t.id for t in model.tokenize(small if small.isascii() else small.encode().decode("latin-1").translate(letters))])
+            else:
+                ids.append(next(others).ids)
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
 
@@ -96,9 +105,11 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def token_index(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document lies in the stream of all ids: doc_id, start,
     n_tokens and ids_crc32, from the files. Starts are summed within each
-    file and over the totals of the files before it; rows that repeat an id
+    file and over the totals of the files before it, by their numbers; rows that repeat an id
     lie next to each other in any order."""
-    rows = read_tokens(spark, folder).select("doc_id", "file", F.size("tokens").cast("long").alias("n_tokens"), ids_crc32("tokens").alias("ids_crc32"))
+    file = F.regexp_extract("file", r"^part-([0-9]+)", 1).cast("long").alias("file")
+    rows = read_tokens(spark, folder).select("doc_id", file, F.size("tokens").cast("long").alias("n_tokens"), ids_crc32("tokens").alias("ids_crc32"))
+    rows = written(rows, "token-index")
     totals = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     before = totals.select("file", (F.sum("total").over(Window.orderBy("file")) - F.col("total")).alias("before"))
     within = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n_tokens")

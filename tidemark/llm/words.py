@@ -16,25 +16,32 @@ import numpy as np
 
 from tidemark.llm.common import ragged
 
-# Distinct words a task remembers; a full memory is begun anew.
-REMEMBERED = 600_000
-
-# Punctuation that ends a token of letters before it. No apostrophe, which
-# may begin a contraction, and no bracket of a special token.
-MARKS = ".,;:!?*#$%&|)"
-# Letters whose small forms are letters too.
-_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
-
-
-def pieces(word: bytes) -> tuple[bytes, bytes]:
-    """A word cut where its letters end, if only plain punctuation follows;
-    the pieces encode as the word does. ASCII letters become small."""
-    letters = word.rstrip(MARKS.encode())
-    if letters.isalpha():
-        return letters.lower(), word[len(letters) :]
-    if not letters.isascii() and _LETTERS.fullmatch(letters.decode()):
-        return letters, word[len(letters) :]
-    return word, b""
+# Bytes of distinct words that a task remembers, with about 100 for each
+# besides its letters; a full memory is begun anew.
+REMEMBERED = 48 << 20
+WORD_COST = 100
+
+# Latin letters whose small forms are single letters too.
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+# Punctuation right after such a letter (as UTF-8). It begins a token of its
+# own. No apostrophe, which may begin a contraction, and no bracket or bar of
+# a special token. The signs × and ÷ aren't letters, and small İ ends in a dot
+# that isn't one.
+_MARK = re.compile(rb"[.,;:!?*#$%&)](?:(?<=[A-Za-z].)|(?<=[\xc3-\xc9][\x80-\xbf].)(?<!\xc3[\x97\xb7].|\xc4\xb0.))")
+
+
+def words_apart(text: bytes) -> list[bytes]:
+    """Parts of a text that encode as the text does, one after another: its
+    words in small letters, without the punctuation that follows them.
+
+    A special token is only one in the letters it is written in, and capitals
+    may join with a combining accent (U+0300 to U+036F) where small letters
+    don't, so texts that may hold either keep their capitals."""
+    if b"<|" not in text:
+        if b"\xcc" not in text and b"\xcd" not in text:
+            text = text.lower()
+        text = _MARK.sub(rb" \g<0>", text)
+    return text.split()
 
 
 class _Sequences:
@@ -56,8 +63,8 @@ class _Sequences:
 
 
 class WordEncoder:
-    """Encodes texts by word. ``encode`` gets distinct pieces and returns
-    all their ids in one array, and the number of ids of each."""
+    """Encodes texts by word. ``encode`` gets distinct words and returns all
+    their ids in one array, and the number of ids of each."""
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], remembered: int = REMEMBERED):
         self.encode = encode
@@ -65,29 +72,19 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.word_numbers, self.words = defaultdict(count().__next__), _Sequences()
-        self.piece_numbers, self.pieces = defaultdict(count().__next__), _Sequences()
-
-    def _learn(self, known: int) -> None:
-        """Encode the words numbered since there were ``known``."""
-        new = list(islice(reversed(self.word_numbers), len(self.word_numbers) - known))[::-1]
-        known_pieces = len(self.piece_numbers)
-        numbers = np.fromiter((self.piece_numbers[p] for w in new for p in pieces(w)), np.int64, 2 * len(new))
-        unknown = list(islice(reversed(self.piece_numbers), len(self.piece_numbers) - known_pieces))[::-1]
-        if unknown:
-            self.pieces.add(*self.encode([p.decode() for p in unknown]))
-        ids, lengths = self.pieces.take(numbers)
-        self.words.add(ids, lengths.reshape(-1, 2).sum(axis=1))
+        self.numbers, self.words, self.held = defaultdict(count().__next__), _Sequences(), 0
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and where each text's end."""
-        if len(self.word_numbers) > self.remembered:
+        if self.held > self.remembered:
             self._forget()
-        known = len(self.word_numbers)
-        split = [t.split() for t in texts]
+        known = len(self.numbers)
+        split = [words_apart(t) for t in texts]
         sizes = [len(words) for words in split]
-        numbers = np.fromiter(map(self.word_numbers.__getitem__, chain.from_iterable(split)), np.int64, sum(sizes))
-        if len(self.word_numbers) > known:
-            self._learn(known)
+        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64, sum(sizes))
+        if len(self.numbers) > known:
+            new = list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1]
+            self.words.add(*self.encode([w.decode() for w in new]))
+            self.held += sum(map(len, new)) + WORD_COST * len(new)
         ids, lengths = self.words.take(numbers)
         return ids, np.concatenate(([0], np.cumsum(lengths)))[np.cumsum(sizes)]
