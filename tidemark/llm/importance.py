@@ -195,7 +195,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int, longest: int = 2,
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("id").cast("string"), F.lit(""))), 256)
     draw = F.conv(F.substring(draw, 1, 8), 16, 10).cast("double")
     noise = F.floor(-1000 * F.ln(-F.ln((draw + 0.5) / F.lit(float(1 << 32)))))
-    rows = weights(docs, gains, longest).withColumn("score", F.col("weight") + noise).withColumn("short", F.col("words") < least_words)
+    rows = written(weights(docs, gains, longest), "weights").withColumn("score", F.col("weight") + noise).withColumn("short", F.col("words") < least_words)
     rows = ranked(rows, F.col("short"), F.col("score").desc(), F.col("id"))
     long_enough = rows.select(F.count_if(~F.col("short"))).scalar()
     drawn = ~F.col("short") & (F.col("rank") <= F.floor(long_enough * percent / 100))
