@@ -153,6 +153,19 @@ def test_copies_without_long_unchanged_runs_are_found(spark, rng):
     assert {r.doc_id: r.similarity for r in found.collect()} == {1: (15 - 4 / 4) / 19, 2: (19 - 18 / 4) / 19}
 
 
+def test_signs_are_no_letters():
+    assert [language.has_letter(t) for t in ("½ ² ①", "_1 2", "½ a", "字", "")] == [False, False, True, True, False]
+
+
+def test_copies_in_scripts_without_blanks_are_found(spark, rng):
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 400)]
+    item = "".join(rng.choices(letters, k=40))  # made up
+    edited = item[:12] + "的" + item[14:30] + "了了" + item[30:]
+    docs = [(1, f"前文{item}。后文"), (2, "".join(rng.choices(letters, k=300)) + edited), (3, "".join(rng.choices(letters, k=3000)))]
+    found = decontaminate.copied_items(spark.createDataFrame(docs, "id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id: r.similarity > 0.8 for r in found.collect()} == {1: True, 2: True}
+
+
 def test_remembered_words_are_bounded_by_their_size(vocabulary):
     encoder = token_files.WordEncoder(bpe.PairEncoder(vocabulary).encode, remembered=1 << 20)
     rng = random.Random(9)

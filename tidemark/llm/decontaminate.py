@@ -8,6 +8,7 @@ of the item's words.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import islice
@@ -33,11 +34,17 @@ ITEM_BYTES = 16 << 20
 PLAIN = bytes(ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 
 
+# Scripts written without blanks: Thai, Lao, Burmese, Khmer, Japanese, Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
 def plain_words(text: bytes) -> list[bytes]:
     """The words of a text, the same however its letters are composed and
-    whether they are capitals or not."""
+    whether they are capitals or not. In scripts without blanks each
+    character is one."""
     if not text.isascii():
-        text = normalize("NFC", text.decode(errors="replace").casefold()).encode()
+        letters = normalize("NFC", text.decode(errors="replace").casefold())
+        text = UNSPACED.sub(r" \g<0> ", letters).encode()
     return text.translate(PLAIN).split()
 
 

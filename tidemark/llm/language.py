@@ -23,7 +23,12 @@ from tidemark.llm.common import documents, slices, utf8
 LONGEST_GRAM = 4
 BUCKETS = 1 << 15
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+WORD_CHARACTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Signs such as ½ and ² are word characters, but no letters."""
+    return any(m[0].isalpha() for m in WORD_CHARACTER.finditer(text))
 
 
 def presence(text: bytes) -> np.ndarray:
@@ -107,7 +112,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 for start in range(0, part.num_rows, 256):
                     rows = part.slice(start, 256)
                     texts = utf8(rows.column("text"))
-                    known = [bool(model.languages) and LETTER.search(t.decode()) is not None for t in texts]
+                    known = [bool(model.languages) and has_letter(t.decode()) for t in texts]
                     scores = model.scores(texts) if model.languages else np.zeros((len(texts), 1))
                     best = scores.argmax(axis=1)
                     yield pa.RecordBatch.from_arrays(
