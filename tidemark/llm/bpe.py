@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import documents, ragged, slices, utf8
+from tidemark.llm.common import documents, ragged, slices, small_batches, utf8
 from tidemark.llm.words import LATIN, WordEncoder
 
 WORD_END = "</w>"
@@ -137,7 +137,7 @@ class PairEncoder:
 def pair_encoder(path: str) -> tuple[PairEncoder, WordEncoder]:
     """One encoder a Python worker, with the words it has seen."""
     encoder = PairEncoder(path)
-    return encoder, WordEncoder(encoder.encode, remembered=24 << 20)
+    return encoder, WordEncoder(encoder.encode, remembered=12 << 20)
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: str, keep_ids: bool = False) -> DataFrame:
@@ -165,6 +165,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, keep_ids: bool = False)
                     columns["ids"] = pa.array([t.astype(np.int32) for t in texts], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_pydict(columns)
 
+    small_batches(docs.sparkSession)
     schema = "id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * keep_ids
     return docs.select(F.col("id").cast("long"), "text").mapInArrow(run, schema)
 

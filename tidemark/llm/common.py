@@ -7,7 +7,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import run_folder
@@ -17,6 +18,7 @@ from tidemark.sources.tables import read_table
 # group. Every group is copied that often, so only groups worth a lookup
 # (copies, links) should take part.
 SALTS = 32
+BATCH_BYTES = 8 << 20
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -40,6 +42,12 @@ def without(rows: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
     return rows.join(written(dropped.select("row"), name), "row", "left_anti").select("doc.*")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time: a task holds several
+    copies of each batch, in the JVM and in its worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def documents(spark, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
@@ -64,7 +72,7 @@ def slices(batch: pa.RecordBatch, column: str, size: int = 4 << 20) -> Iterator[
     least), which bounds what a task holds besides the batch itself."""
     if batch.num_rows == 0:
         return
-    lengths = np.fromiter((len(t) for t in utf8(batch.column(column))), np.int64, batch.num_rows)
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     piece = np.cumsum(lengths) // size
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
     for start, end in zip(cuts, cuts[1:]):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tidemark.llm.common import documents, slices, utf8, written
+from tidemark.llm.common import documents, slices, small_batches, utf8, written
 
 BAD, GOOD, NO_OPINION = 0, 1, 2
 FEATURES = 1 << 12
@@ -141,7 +141,7 @@ def fit_quality(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     """The scorer's weights, learned from ``docs`` (id, text) alone: votes
     on all rows, features of about ``sample`` distinct ones, chosen by a hash
     of id and text. Null and blank texts teach nothing."""
-
+    small_batches(docs.sparkSession)
     words = docs.where(F.col("text").rlike("[^ \\t-\\r]")).select(F.xxhash64("id", "text").alias("key"), "text")
     distinct = words.agg(F.approx_count_distinct("key")).first()[0]
     last = min((1 << 63) - 1, int(sample / max(1, distinct) * (1 << 64)) - (1 << 63))
