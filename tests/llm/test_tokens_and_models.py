@@ -105,6 +105,37 @@ def test_quality_of_odd_rows(docs, spark):
     assert quality.keep_good_text(docs.withColumnRenamed("id", "doc_id").limit(0)).count() == 0
 
 
+def test_quality_of_kinds_that_the_corpus_lacks(spark, data_root, rng):
+    """All texts are made up for the test."""
+    row = lambda letters: " ".join("".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(80))
+    bad = [
+        "Play online casino games now and win the jackpot! Free spins and a huge bonus for every new player. Claim your prize, best offers guaranteed.",
+        row("bcdfghjklmnpqrstvwxz"),
+        "Home | About | Contact | News | Sport | Weather | Shop | Login | Help",
+    ]
+    good = [
+        "| Name | Size | Colour |\n| --- | --- | --- |\n| apple | small | red |\r\n| melon | large | green |\n",
+        "def area(shape):\n    if shape.kind == 'circle':\n        return 3.14 * shape.r ** 2\n    return shape[\"a\"] * shape[\"b\"]\n",
+        "今天天气很好,我们一起去公园散步。公园里有很多花,孩子们在草地上玩耍。下午我们回家做饭。",
+        "The committee met on Tuesday to discuss the new library. It asked for a free offer.",
+    ]
+    score = quality.quality_score(quality.fit_quality(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumnRenamed("doc_id", "id")))
+    texts = spark.createDataFrame([(i, t) for i, t in enumerate(bad + good)], "id long, text string")
+    found = {r.id: r.quality >= 0.5 for r in texts.select("id", score("text").alias("quality")).collect()}
+    assert [found[i] for i in range(len(found))] == [False] * len(bad) + [True] * len(good)
+
+
+def test_quality_learns_words(spark, rng):
+    """Words that keep company with advertising tell it, even alone."""
+    company, sales = "players tables dealer chips lucky fortune vegas reels".split(), "casino jackpot bonus win".split()
+    ads = [" ".join(rng.choices(company, k=15) + rng.choices(sales, k=8)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(ads + [sentence(rng, 25) for _ in range(600)])), "id long, text string")
+    score = quality.quality_score(quality.fit_quality(docs))
+    texts = spark.createDataFrame([(0, " ".join(rng.choices(company, k=25))), (1, sentence(rng, 25))], "id long, text string")
+    found = {r.id: r.quality for r in texts.select("id", score("text").alias("quality")).collect()}
+    assert found[0] < 0.5 < found[1]
+
+
 def test_quality_learns_from_a_bounded_sample(spark, rng, monkeypatch):
     """Of rows without ids too, and each distinct row once."""
     sizes, fit = [], quality.fit_scorer

@@ -3,15 +3,17 @@
 Several heuristics vote on every document: good, bad, or no opinion.
 Expectation-maximisation over the counts of their vote patterns estimates
 how far each can be trusted and so how likely each pattern is to mean good
-text. These likelihoods train a linear scorer over hashed features, which
-then judges every document by its whole text.
+text. These likelihoods train a linear scorer over hashed features (words,
+pairs of words and the shape of the text), which then judges every document by
+its whole text.
 """
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql.types import DoubleType
 from tidemark.llm.common import documents, slices, small_batches, utf8, written
 
 BAD, GOOD, NO_OPINION = 0, 1, 2
-FEATURES = 1 << 12
+FEATURES = 1 << 13
 # How many documents the scorer is fitted on, about; the votes are counted
 # over all of them.
 SAMPLE = 1500
@@ -37,9 +39,30 @@ for _number, _letters in enumerate(KINDS.values(), 1):
     for _letter in _letters:
         _KIND[ord(_letter)] = _number
 KIND_OF_BYTE = bytes(_KIND)
-# The hashed bucket of each triple of kinds, and of two counts of repeats.
-BUCKETS = (np.arange((1 << 12) + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(52)).astype(np.int64)
 KIND = {name: i for i, name in enumerate(["a", *KINDS])}
+ASCII_LETTERS = (KINDS["A"] + KINDS["A"].lower()).encode()
+# Words are runs of ASCII letters, digits and non-ASCII characters, in small letters.
+WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+# In scripts without blanks this many bytes count as a word.
+LONG_WORD = 12
+# Rows of a Markdown table: their bars are layout, not a row of links.
+TABLE_ROW = re.compile(rb"^[ \t]*\|.*\|[ \t\r]*$", re.M)
+# Words that sell; a text full of them is advertising.
+SALES = frozenset(
+    b"bet bets betting bonus bonuses buy casino casinos cheap cialis clearance click coupon coupons deal deals discount discounts escorts free "
+    b"gratis guaranteed instant jackpot jackpots loan loans lottery mortgage offer offers order payday pills poker prize prizes promo refinance "
+    b"roulette sale shipping slots spins subscribe viagra voucher win winner winners".split()
+)
+# The scorer's weight of a heuristic's bad vote before it has seen any example.
+PRIOR = -0.8
+
+
+def buckets(codes: np.ndarray) -> np.ndarray:
+    """The feature of each code."""
+    return (codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(51)).astype(np.int64)
+
+
+SHAPES = buckets(np.arange((1 << 12) + 2))  # of triples of kinds, and of two counts of repeats
 
 
 @dataclass
@@ -48,12 +71,15 @@ class Traits:
 
     letters: int
     capitals: int
-    symbols: int
+    vowels: int  # of the ASCII letters
+    ascii_letters: int
+    symbols: int  # places where three stand in a row
     exclamations: int
-    bars: int
+    bars: int  # outside tables
     words: int
     distinct: int
     repeats: int  # words equal to the one before
+    sales: int  # words that sell
 
 
 def _limits(value: Callable[[Traits], float], good: float | None, bad: float, least_words: int = 1) -> Callable[[Traits], int]:
@@ -69,7 +95,7 @@ def _limits(value: Callable[[Traits], float], good: float | None, bad: float, le
     return vote
 
 
-# The first four each know one kind of junk; the others overlap with them.
+# Most know one kind of junk; "noise" and "monotony" overlap with others.
 HEURISTICS = {
     "shouting": _limits(lambda t: t.capitals / max(1, t.letters), None, 0.3, 5),
     "symbols": _limits(lambda t: t.symbols / t.words, None, 0.3),
@@ -78,25 +104,41 @@ HEURISTICS = {
     "noise": _limits(lambda t: (t.symbols + t.exclamations + t.bars) / t.words, 0.1, 0.3),
     "stutter": _limits(lambda t: t.repeats / t.words, 0.05, 0.2, 5),
     "monotony": _limits(lambda t: 1 - t.distinct / t.words, 0.6, 0.75, 20),
+    "advertising": _limits(lambda t: t.sales / t.words, None, 0.15, 5),
+    # keys hit at random: languages have a third of vowels or more. Says
+    # nothing where most letters are not ASCII
+    "gibberish": _limits(lambda t: (t.ascii_letters > t.letters / 2) * (1 - t.vowels / max(1, t.ascii_letters)), None, 0.75, 10),
 }
 
 
 def read_text(text: bytes) -> tuple[Traits, np.ndarray]:
-    """A whole text's traits and its hashed feature counts: triples of kinds
-    of characters, and words that repeat."""
+    """A whole text's traits and its features: hashed counts of words, word
+    pairs, triples of kinds of characters and repeats, then one for each
+    heuristic: its share of the bad votes."""
+    if b"|" in text:
+        text = TABLE_ROW.sub(lambda row: row[0].replace(b"|", b" "), text)
     kinds = np.frombuffer(text.translate(KIND_OF_BYTE), np.uint8)
     count = np.bincount(kinds, minlength=16)
-    words = text.split()
-    repeats, distinct = sum(map(eq, words, words[1:])), len(set(words))
+    codes = kinds.astype(np.int64)
+    triples = np.bincount((codes[:-2] << 8) + (codes[1:-1] << 4) + codes[2:] if len(codes) > 2 else codes[:0], minlength=1 << 12)
+    del codes
+    words = text.translate(WORD_BYTES).split()
+    known = set(words)
+    distinct, sales = len(known), sum(map(SALES.__contains__, words)) if known & SALES else 0
+    hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+    size = len(words)
+    del words, known
+    repeats = int(np.count_nonzero(hashes[1:] == hashes[:-1]))
+    letters, capitals = int(count[KIND["a"]] + count[KIND["A"]]), int(count[KIND["A"]])
     traits = Traits(
-        int(count[KIND["a"]] + count[KIND["A"]]), int(count[KIND["A"]]), int(count[KIND["#"]]), int(count[KIND["!"]]), int(count[KIND["|"]]),
-        len(words), distinct, repeats,
+        letters, capitals, len(text) - len(text.translate(None, b"aeiouyAEIOUY")), len(text) - len(text.translate(None, ASCII_LETTERS)),
+        int(triples[KIND["#"] * 0x111]), int(count[KIND["!"]]), int(count[KIND["|"]]), max(1, size, letters // LONG_WORD), distinct, repeats, sales,
     )
-    codes = kinds.astype(np.int64)
-    triples = (codes[:-2] << 8) + (codes[1:-1] << 4) + codes[2:] if len(codes) > 2 else codes[:0]
-    features = np.bincount(BUCKETS[triples], minlength=FEATURES).astype(float)
-    features[BUCKETS[-2:]] += repeats, len(words) - distinct
-    return traits, np.sqrt(features / (len(kinds) + SHORT))
+    pairs = hashes[:-1] * np.uint64(3) + hashes[1:]
+    features = np.bincount(SHAPES, np.append(triples, (repeats, size - distinct)), FEATURES)
+    features += np.bincount(buckets(np.concatenate([hashes, pairs])), minlength=FEATURES)
+    bad = np.array([vote(traits) == BAD for vote in HEURISTICS.values()])
+    return traits, np.append(np.sqrt(features / (len(kinds) + SHORT)), bad / max(1, bad.sum()))
 
 
 def pattern(traits: Traits) -> int:
@@ -129,12 +171,16 @@ def trust(patterns: dict[int, int], rounds: int = 100) -> dict[int, float]:
 
 def fit_scorer(features: np.ndarray, good: np.ndarray, ridge: float = 0.02) -> np.ndarray:
     """Weights (the last one constant) of a ridge regression from features
-    to the likelihood of good text; both classes weigh the same."""
+    to the likelihood of good text; both classes weigh the same.
+
+    Weights shrink towards nothing, those of bad votes towards ``PRIOR``: so
+    a kind of junk that the corpus lacks is still known by its heuristic."""
+    prior = np.append(np.zeros(FEATURES, np.float32), np.full(len(HEURISTICS), PRIOR, np.float32))
     share = np.clip(good.mean(), 1e-3, 1 - 1e-3) if len(good) else 0.5
     weight = good / share + (1 - good) / (1 - share)
     kernel = features @ features.T + 1.0 + np.diag(ridge / weight)
-    dual = np.linalg.solve(kernel, good - 0.5)
-    return np.append(dual.astype(np.float32) @ features, dual.sum())
+    dual = np.linalg.solve(kernel, good - 0.5 - features @ prior)
+    return np.append(prior + dual.astype(np.float32) @ features, dual.sum())
 
 
 def fit_quality(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
@@ -157,16 +203,16 @@ def fit_quality(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
                     if chosen:
                         seen.add(key)
                     patterns.append(pattern(traits))
-                    features.append(x.astype(np.float32).tobytes() if chosen else None)
+                    features.append(x.astype(np.float16).tobytes() if chosen else None)
                 yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(patterns, pa.int64()), pa.array(features, pa.binary())], ["key", "votes", "features"])
 
     voted = written(words.mapInArrow(votes, "key long, votes long, features binary"), "votes")
     good = trust({r.votes: r["count"] for r in voted.groupBy("votes").count().orderBy("votes").collect()})
     # the limit only guards the driver: about half as many are chosen
     rows = voted.where(F.col("features").isNotNull()).dropDuplicates(["key"]).orderBy("key").limit(2 * sample).collect()
-    features = np.empty((len(rows), FEATURES), np.float32)
+    features = np.empty((len(rows), FEATURES + len(HEURISTICS)), np.float32)
     for i, row in enumerate(rows):
-        features[i] = np.frombuffer(row.features, np.float32)
+        features[i] = np.frombuffer(row.features, np.float16)
     return fit_scorer(features, np.array([good[r.votes] for r in rows]))
 
 
