@@ -213,3 +213,23 @@ def test_punctuation_apart_from_words_encodes_alike(vocabulary):
     for encode in (bpe.pair_encoder(vocabulary)[1], token_files.library_encoder(vocabulary)):
         found, ends = encode([t.encode() for t in texts])
         assert [x.tolist() for x in np.split(found, ends[:-1])] == ids
+
+
+def test_equal_payloads_are_held_once(spark, tmp_path):
+    """Against a plain version, with payloads around the limit in bytes."""
+    htmls = [None, "", "a" * 999, "a" * 1000, "é" * 500, "é" * 499 + "e", "b" * 5000]
+    rows = [(7 * i % 101, f"http://site/{i}", htmls[i * i % len(htmls)]) for i in range(60)] + [(500, None, "only one " * 200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages.repartition(4).write.parquet(f"{tmp_path}/pages.parquet")
+    holders = {}
+    for i, _, html in rows:
+        holders[html] = max(i, holders.get(html, i))
+    expected = set()
+    for i, _, html in rows:
+        payload = (html or "").encode()
+        refers_to = holders[html] if len(payload) >= 1000 and holders[html] != i else None
+        expected.add((i, len(payload), hashlib.sha1(payload).hexdigest(), "response" if refers_to is None else "revisit", refers_to))
+    found = [tuple(r)[:5] for r in warc.archive_pages(spark, str(tmp_path)).collect()]
+    assert len(found) == len(rows) and set(found) == expected
+    pages.limit(0).write.parquet(f"{tmp_path}/none/pages.parquet")
+    assert warc.archive_pages(spark, f"{tmp_path}/none").count() == 0
