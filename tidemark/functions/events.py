@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
@@ -99,17 +101,33 @@ def whole_json(text: Column, kind: StructType | ArrayType) -> Column:
     whatever follows it, so the value is read as the only element of an array
     with another field behind it. A text could close that array itself; only
     one that seems to is read a second time, without the array."""
-    alone = _wrapped('{"m":[', text, '],"end":1}', ArrayType(kind))
-    closes = text.rlike(r"\}\s*\]" if isinstance(kind, StructType) else r"\]\s*\]")
-    honest = ~closes | _wrapped('{"m":', text, ',"end":1}', kind).isNotNull()
-    return F.when((F.size(alone) == 1) & honest, F.get(alone, F.lit(0)))
+    closes = r"\}\s*\]" if isinstance(kind, StructType) else r"\]\s*\]"
+
+    def value(t: Column) -> Column:
+        honest = ~t.rlike(closes) | _once(_wrapped('{"m":', t, ',"end":1}', kind), _is_whole)
+        return _once(
+            _wrapped('{"m":[', t, '],"end":1}', ArrayType(kind)),
+            lambda read: F.when(_is_whole(read) & (F.size(read["m"]) == 1) & honest, F.get(read["m"], F.lit(0))),
+        )
+
+    return _once(text, value)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row however often
+    ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _wrapped(before: str, text: Column, after: str, kind: DataType) -> Column:
     schema = StructType([StructField("m", kind), StructField("end", IntegerType()), StructField(CORRUPT_COLUMN, StringType())])
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
-    read = F.from_json(F.concat(F.lit(before), text, F.lit(after)), schema, options)
-    return F.when(read["end"].eqNullSafe(1) & read[CORRUPT_COLUMN].isNull(), read["m"])
+    return F.from_json(F.concat(F.lit(before), text, F.lit(after)), schema, options)
+
+
+def _is_whole(read: Column) -> Column:
+    """Whether a wrapped text was read to its end, with a value in it."""
+    return read["end"].eqNullSafe(1) & read[CORRUPT_COLUMN].isNull() & read["m"].isNotNull()
 
 
 def encode_message(
