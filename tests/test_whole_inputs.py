@@ -13,6 +13,7 @@ from tests.streams import land_pages, message, new_folder
 from tidemark.functions.events import decode_message, event_time
 from tidemark.operators.pages import flatten_page_events
 from tidemark.plans import growth, live, storage
+from tidemark.plans.pages import publish_pages
 from tidemark.schemas import API_PAGES, EVENT_LOG, MESSAGES
 from tidemark.sources.exports import export_csv, read_current_export
 from tidemark.sources.tables import KeyedTable
@@ -57,6 +58,18 @@ def test_long_pages_keep_message_ids_apart(spark):
     assert ids.count() == 4500
 
 
+def test_pages_of_any_id_are_published_in_order(spark):
+    folder = new_folder(spark, "large-page-ids")
+    largest = (1 << 63) - 1
+    for order, page in enumerate([largest - 1, 5, largest]):
+        body = json.dumps([{"id": f"{order}-{i}"} for i in range(3)])
+        land_pages(f"{folder}/pages", [(page, AT.replace(hour=order), 200, body)], f"{order}.parquet", order)
+        published = publish_pages(spark, f"{folder}/pages", folder)
+    rows = published.read().orderBy("message_id").collect()
+    assert [r.event_id for r in rows] == [f"{order}-{i}" for order in range(3) for i in range(3)]
+    assert len({r.message_id for r in rows}) == 9
+
+
 def _events(spark, ids):
     return spark.createDataFrame([(f"{i:06d}", "PushEvent", f"user{i}", "o/p", AT, AT) for i in ids], EVENT_LOG)
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tidemark.functions.events import encode_message
 from tidemark.operators.pages import first_appearances, flatten_page_events
-from tidemark.sources.tables import KeyedTable
+from tidemark.sources.tables import KeyedTable, spread_for_cpu
 
 # One published message per event id, with where it first appeared.
 PUBLISHED = StructType(
@@ -32,23 +32,22 @@ PUBLISHED = StructType(
     ]
 )
 
-# Room for every position an array can have, so page_id * this + position
-# orders messages by page and position; a page_id too large for it fails the
-# query instead of repeating an id.
-POSITIONS_PER_PAGE = 1 << 31
-
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
 
-def messages_of_pages(pages: DataFrame) -> DataFrame:
-    """Each id's first appearance in these pages, as a published message."""
+def messages_of_pages(pages: DataFrame, first_id: int = 0) -> DataFrame:
+    """Each id's first appearance in these pages, as a published message.
+
+    Message ids rise with fetch time, page and position, gaps included,
+    from ``first_id`` on. They number the messages and aren't made from the
+    page's id, which may be any number."""
     firsts = first_appearances(flatten_page_events(pages))
-    return firsts.select(
+    return firsts.orderBy("fetched_at", "page_id", "position").select(
         "event_id",
         "page_id",
         "position",
         "fetched_at",
-        (F.col("page_id") * F.lit(POSITIONS_PER_PAGE).cast("bigint") + F.col("position")).alias("message_id"),
+        (F.lit(first_id) + F.monotonically_increasing_id()).alias("message_id"),
         F.col("fetched_at").alias("received_at"),
         encode_message().alias("value"),
     )
@@ -57,7 +56,8 @@ def messages_of_pages(pages: DataFrame) -> DataFrame:
 def publish_pages_batch(batch: DataFrame, batch_id: int, published: KeyedTable) -> int:
     if batch.isEmpty():
         return 0
-    return published.insert_if_absent(messages_of_pages(batch))
+    last_id = published.read().agg(F.max("message_id")).first()[0]
+    return published.insert_if_absent(messages_of_pages(spread_for_cpu(batch), 0 if last_id is None else last_id + 1))
 
 
 def start_page_ingest(
