@@ -8,6 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tests.streams import land_messages, message, new_folder
 from tidemark.operators.feed import feed_gaps
 from tidemark.plans import live
 from tidemark.plans.storage import merging_log
@@ -75,6 +76,17 @@ def test_late_messages_are_found_and_added_up(spark):
     assert [tuple(a) for a in accounts] == [(2, 1, 0, 3), (2, 2, 3, 7)]
 
 
+def test_windows_finished_by_the_batch_before_take_no_more(spark):
+    folder = new_folder(spark, "prompt-watermark")
+    # Made up: the second batch comes at once, with a message for a window that the first has finished.
+    land_messages(f"{folder}/topic", [
+        [message("1", "ana", "2026-07-03T10:01:00Z"), message("2", "ana", "2026-07-03T12:00:00Z")],
+        [message("3", "bo", "2026-07-03T10:02:00Z"), message("4", "bo", "2026-07-03T12:01:00Z")],
+    ])
+    corrected = live.correct_windows(spark, f"{folder}/topic", folder).collect()
+    assert [(r.window_start.hour, *r[2:]) for r in corrected] == [(10, 1, 1, 2, 2)]
+
+
 def gaps(pages):
     """The same rule, one page after another."""
     seen, last, newest, found = set(), None, None, []

@@ -140,7 +140,11 @@ class KeyedTable:
             return 0
         incoming = incoming.persist()
         try:
-            rows = incoming.count() if size_hint is None else size_hint
+            rows = size_hint
+            if rows is None:
+                first = self.keys[0]
+                rows, *ends = incoming.agg(F.count(F.lit(1)), F.min(first), F.max(first)).first()
+                key_range = key_range or tuple(ends)
             return self.append(self.new_rows(incoming, key_range), rows, stamp) if rows else 0
         finally:
             incoming.unpersist()

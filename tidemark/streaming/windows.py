@@ -24,6 +24,14 @@ from tidemark.sources.tables import KeyedTable
 
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
+# Parts of the stream's state. Every batch writes a file for each, and the
+# state is small: one row per open window, however many messages it has.
+STATE_PARTS = 8
+
+# Late messages are told by the watermark after the batch before. By default
+# Spark takes the one before that, and a finished window would still grow.
+PROMPT_WATERMARK = ("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+
 
 def windowed_activity(
     messages: DataFrame,
@@ -78,7 +86,17 @@ def start_window_stream(
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    # a query keeps the settings its session has when it starts
+    conf = messages.sparkSession.conf
+    parts = ("spark.sql.shuffle.partitions", str(min(int(conf.get("spark.sql.shuffle.partitions")), STATE_PARTS)))
+    before = [(key, conf.get(key)) for key, _ in (parts, PROMPT_WATERMARK)]
+    try:
+        for setting in (parts, PROMPT_WATERMARK):
+            conf.set(*setting)
+        return writer.start()
+    finally:
+        for setting in before:
+            conf.set(*setting)
 
 
 class LateRows(StreamingQueryListener):
