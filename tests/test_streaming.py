@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from tidemark.operators import windows as win
+from tidemark.plans.pages import count_windows
 from tidemark.schemas import EVENT_LOG, MESSAGES, WINDOWS
 from tidemark.sources.tables import KeyedTable
 from tidemark.streaming.ingest import QUARANTINE, start_log_ingest
@@ -311,3 +312,17 @@ def test_real_stream_matches_replay_on_topic_slice(spark, sf01):
     expected = win.late_dropped_messages(topic).count()
     wait_until(lambda: late.of(query) == expected)
     spark.streams.removeListener(late)
+
+
+def test_windows_of_landed_files_batch_by_batch(spark):
+    """One run takes the files in order: late is what earlier files have closed."""
+    folder = new_folder(spark, "files-to-windows")
+    # Made up: the third message comes a file after its window has ended.
+    land_messages(f"{folder}/days", [
+        [message("1", "ana", "2026-07-03T10:01:00Z"), message("2", "ana", "2026-07-03T12:00:00Z")],
+        [message("3", "bo", "2026-07-03T10:02:00Z"), message("4", "bo", "2026-07-03T12:01:00Z")],
+        [message("5", "cy", "2026-07-03T13:00:00Z")],
+    ])
+    for _ in range(2):  # the second run finds nothing new
+        windows = count_windows(spark, f"{folder}/days", folder, files_per_batch=1).read().orderBy("window_start").collect()
+        assert [(r.window_start.hour, r.total_events, r.unique_active_users) for r in windows] == [(10, 1, 1), (12, 2, 2)]

@@ -87,6 +87,18 @@ def pages_to_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def count_windows(spark: SparkSession, landed: str, folder: str, files_per_batch: int | None = None) -> KeyedTable:
+    """Count the messages landed since the last run per 10-minute window;
+    returns the table of finished windows. With ``files_per_batch``, the stream
+    takes that many files at a time, oldest first, and finishes the windows
+    they close before the next."""
+    use_utc(spark)
+    windows = window_table(spark, folder)
+    messages = read_topic(spark, landed, max_files_per_trigger=files_per_batch)
+    wait_for_all([start_window_stream(messages, windows, f"{folder}/checkpoint-windows", trigger={"availableNow": True})])
+    return windows
+
+
 def count_published_windows(spark: SparkSession, landed: str, folder: str) -> KeyedTable:
     """Publish the pages landed since the last run and count their messages
     per 10-minute window; returns the table of finished windows.
@@ -94,9 +106,4 @@ def count_published_windows(spark: SparkSession, landed: str, folder: str) -> Ke
     The window stream reads the very messages that the page stream published.
     Both go on from their checkpoints below ``folder``, so a run that is
     repeated publishes no event and emits no window twice."""
-    use_utc(spark)
-    published = publish_pages(spark, landed, folder)
-    windows = window_table(spark, folder)
-    counting = start_window_stream(read_topic(spark, published.path), windows, f"{folder}/checkpoint-windows", trigger={"availableNow": True})
-    wait_for_all([counting])
-    return windows
+    return count_windows(spark, publish_pages(spark, landed, folder).path, folder)
