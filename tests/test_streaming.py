@@ -15,7 +15,7 @@ from tidemark.operators import windows as win
 from tidemark.plans.pages import count_windows
 from tidemark.schemas import EVENT_LOG, MESSAGES, WINDOWS
 from tidemark.sources.tables import KeyedTable
-from tidemark.streaming.ingest import QUARANTINE, start_log_ingest
+from tidemark.streaming.ingest import QUARANTINE, spread_batch, start_log_ingest
 from tidemark.streaming.pages import PUBLISHED, start_page_ingest
 from tidemark.streaming.sources import read_pages, read_topic
 from tidemark.streaming.windows import LateRows, start_window_stream
@@ -326,3 +326,18 @@ def test_windows_of_landed_files_batch_by_batch(spark):
     for _ in range(2):  # the second run finds nothing new
         windows = count_windows(spark, f"{folder}/days", folder, files_per_batch=1).read().orderBy("window_start").collect()
         assert [(r.window_start.hour, r.total_events, r.unique_active_users) for r in windows] == [(10, 1, 1), (12, 2, 2)]
+
+
+def test_batch_of_one_row_group_is_spread(spark):
+    """Split by size, a file of one row group still has all rows in one part."""
+    folder = new_folder(spark, "one-row-group")
+    land_messages(folder, [[message(str(i), "ana", "2026-07-03T10:01:00Z") for i in range(2_000)]])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        landed = spark.read.schema(MESSAGES).parquet(folder)
+        filled = lambda df: df.select(F.spark_partition_id()).distinct().count()
+        assert landed.rdd.getNumPartitions() > 1 and filled(landed) == 1
+        assert filled(spread_batch(landed)) >= spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
