@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.streams import land_pages, message, new_folder
 from tidemark.functions.events import decode_message, event_time
+from tidemark.operators.messages import live_batch_load_counts
 from tidemark.operators.pages import flatten_page_events
 from tidemark.plans import growth, live, storage
 from tidemark.plans.pages import publish_pages
@@ -70,6 +71,27 @@ def test_pages_of_any_id_are_published_in_order(spark):
     assert len({r.message_id for r in rows}) == 9
 
 
+def _counted_topic(spark):
+    """40 messages of 20 events, and how many rows have been read of them."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    values = [message(str(i % 20), f"user{i}", f"2024-06-01T12:{i:02d}:00Z") for i in range(40)]
+    rows = [(i, AT.replace(hour=12, minute=i), value) for i, value in enumerate(values)]
+    return spark.createDataFrame(rows, MESSAGES).mapInArrow(count, MESSAGES), read
+
+
+def test_batch_counts_read_each_message_once(spark):
+    topic, read = _counted_topic(spark)
+    counts = live_batch_load_counts(topic, _events(spark, [5]).withColumn("event_id", F.lit("5"))).collect()
+    assert [r.appended for r in counts] == [int(i < 20 and i != 5) for i in range(40)]
+    assert read.value == 40
+
+
 def _events(spark, ids):
     return spark.createDataFrame([(f"{i:06d}", "PushEvent", f"user{i}", "o/p", AT, AT) for i in ids], EVENT_LOG)
 

@@ -13,7 +13,7 @@ alone; both sides are unique on the key, so the join cannot fan out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.events import decode_message, encode_message, event_time
@@ -125,38 +125,32 @@ def duplicate_message_report(messages: DataFrame, log: DataFrame) -> DataFrame:
 def _first_copy_accounting(messages: DataFrame, log: DataFrame, bucket: Column) -> DataFrame:
     """Per bucket of arrival: messages, reasons, valid, repeats, ids already
     stored and new events, where a repeat is a valid copy of an id that a
-    smaller message_id already carried."""
-    d = decoded(messages).withColumn("bucket", bucket)
-    per_bucket = d.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("messages"),
-        *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS],
-        F.count_if(F.col("reason").isNull()).alias("valid"),
-    )
-    firsts = (
-        d.where(F.col("reason").isNull())
-        .groupBy("event_id")
-        .agg(F.min_by("bucket", "message_id").alias("bucket"))
-    )
-    known = stored_ids(log).join(firsts.select("event_id"), "event_id", "left_semi").withColumn(
-        "stored", F.lit(True)
-    )
-    per_first = (
-        firsts.join(known, "event_id", "left")
-        .groupBy("bucket")
-        .agg(
-            F.count(F.lit(1)).alias("first_copies"),
-            F.count_if(F.col("stored").isNotNull()).alias("already_stored"),
-            F.count_if(F.col("stored").isNull()).alias("new_events"),
-        )
+    smaller message_id already carried.
+
+    The topic is read and decoded once: its messages are counted per id and
+    bucket, and the bucket of an id's first copy is marked among those counts."""
+    valid_id = F.when(F.col("reason").isNull(), F.col("event_id"))
+    counts = (
+        decoded(messages)
+        .groupBy(valid_id.alias("valid_id"), "reason", bucket.alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("message_id").alias("message_id"))
     )
-    return per_bucket.join(per_first, "bucket", "left").select(
-        "bucket",
-        "messages",
-        *REASONS,
-        "valid",
-        (F.col("valid") - F.coalesce("first_copies", F.lit(0))).alias("repeat_copies"),
-        F.coalesce("already_stored", F.lit(0)).cast("bigint").alias("already_stored"),
-        F.coalesce("new_events", F.lit(0)).cast("bigint").alias("new_events"),
+    place = F.row_number().over(Window.partitionBy("valid_id").orderBy("message_id"))
+    # an arrival time that is missing has no bucket to count a first copy in
+    first = (place == 1) & F.col("valid_id").isNotNull() & F.col("bucket").isNotNull()
+    same_id = F.col("event_id") == F.col("valid_id").outer()
+    marked = counts.withColumn("first", first).withColumn("stored", stored_ids(log).where(same_id).exists())
+
+    def messages_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return marked.groupBy("bucket").agg(
+        F.sum("n").alias("messages"),
+        *[messages_where(F.col("reason").eqNullSafe(r)).alias(r) for r in REASONS],
+        messages_where(F.col("reason").isNull()).alias("valid"),
+        (messages_where(F.col("reason").isNull()) - F.count_if("first")).alias("repeat_copies"),
+        F.count_if(F.col("first") & F.col("stored")).alias("already_stored"),
+        F.count_if(F.col("first") & ~F.col("stored")).alias("new_events"),
     )
 
 
