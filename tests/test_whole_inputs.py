@@ -92,6 +92,14 @@ def test_batch_counts_read_each_message_once(spark):
     assert read.value == 40
 
 
+def test_replayed_windows_read_each_message_once(spark, monkeypatch):
+    topic, read = _counted_topic(spark)
+    monkeypatch.setattr(live, "topic", lambda *_: topic)
+    windows = live.window_table(spark, new_folder(spark, "replayed-once"))
+    assert live.replay_windows(spark, "", windows) == 2
+    assert read.value == 40
+
+
 def _events(spark, ids):
     return spark.createDataFrame([(f"{i:06d}", "PushEvent", f"user{i}", "o/p", AT, AT) for i in ids], EVENT_LOG)
 

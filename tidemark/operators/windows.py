@@ -132,7 +132,12 @@ def stream_replay(
 ) -> DataFrame:
     """The windows the live stream emits: on-time messages only, windows
     whose end the final watermark has reached."""
-    timed = timed_messages(messages, size)
+    return replay_timed(timed_messages(messages, size), delay, seconds, exact)
+
+
+def replay_timed(timed: DataFrame, delay: str = "10 minutes", seconds: int = 30, exact: bool = False) -> DataFrame:
+    """``stream_replay`` of decoded messages (``timed_messages``). It reads
+    them several times: for the watermarks and for the counts."""
     rows = with_lateness(timed, delay, seconds)
     emitted = rows.where(~F.col("late") & (F.col("window_end") <= F.col("final_mark")))
     return count_windows(emitted, exact)

@@ -162,9 +162,13 @@ def live_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_windows(spark: SparkSession, data_dir: str, windows: KeyedTable) -> int:
-    """Write the windows a live run over the landed topic emits."""
-    emitted = win.stream_replay(topic(spark, data_dir))
-    return windows.insert_if_absent(emitted, stamp={"computed_at": F.current_timestamp()})
+    """Write the windows a live run over the landed topic emits. The messages
+    are decoded once and kept (memory, then disk) until that is done."""
+    timed = win.timed_messages(topic(spark, data_dir)).drop("message_id", "event_id").persist()
+    try:
+        return windows.insert_if_absent(win.replay_timed(timed), stamp={"computed_at": F.current_timestamp()})
+    finally:
+        timed.unpersist()
 
 
 def live_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
