@@ -14,7 +14,7 @@ from tidemark.functions.events import decode_message, event_time
 from tidemark.operators.messages import live_batch_load_counts
 from tidemark.operators.pages import flatten_page_events
 from tidemark.plans import growth, live, storage
-from tidemark.plans.pages import publish_pages
+from tidemark.plans.pages import publish_pages, stateful_page_dedup
 from tidemark.schemas import API_PAGES, EVENT_LOG, MESSAGES
 from tidemark.sources.exports import export_csv, read_current_export
 from tidemark.sources.tables import KeyedTable
@@ -154,3 +154,11 @@ def test_growth_reads_what_the_live_ingest_wrote(spark, sf001):
     active = growth.g.user_activity(log.read())
     assert active.where("user_id = 'newcomer'").count() == 1
     assert growth.summary_of_log(log.read()).count() >= growth.monthly_growth_summary(spark, sf001).count()
+
+
+def test_large_page_ids_in_first_appearances(spark):
+    folder = new_folder(spark, "large-ids-dedup")
+    pages = [(1 << 40, AT, 200, json.dumps([{"id": "a"}, {"id": "b"}])), (5, AT.replace(hour=1), 200, json.dumps([{"id": "b"}, {"id": "c"}]))]
+    land_pages(f"{folder}/api_pages.parquet", pages, "0.parquet", 0)
+    found = {(r.event_id, r.page_id, r.position) for r in stateful_page_dedup(spark, folder).collect()}
+    assert found == {("a", 1 << 40, 0), ("b", 1 << 40, 1), ("c", 5, 1)}
