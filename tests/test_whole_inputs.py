@@ -14,7 +14,7 @@ from tidemark.functions.events import decode_message, event_time
 from tidemark.operators.messages import live_batch_load_counts
 from tidemark.operators.pages import flatten_page_events
 from tidemark.plans import growth, live, storage
-from tidemark.plans.pages import publish_pages, stateful_page_dedup
+from tidemark.plans.pages import pages_to_growth_report, publish_pages, stateful_page_dedup
 from tidemark.schemas import API_PAGES, EVENT_LOG, MESSAGES
 from tidemark.sources.exports import export_csv, read_current_export
 from tidemark.sources.tables import KeyedTable
@@ -162,3 +162,11 @@ def test_large_page_ids_in_first_appearances(spark):
     land_pages(f"{folder}/api_pages.parquet", pages, "0.parquet", 0)
     found = {(r.event_id, r.page_id, r.position) for r in stateful_page_dedup(spark, folder).collect()}
     assert found == {("a", 1 << 40, 0), ("b", 1 << 40, 1), ("c", 5, 1)}
+
+
+def test_large_page_ids_in_the_growth_report(spark):
+    folder = new_folder(spark, "large-ids-report")
+    event = {"id": "1", "type": "PushEvent", "actor": {"login": "ada"}, "repo": {"name": "o/p"}, "created_at": "2024-06-01T12:00:00Z"}
+    land_pages(f"{folder}/api_pages.parquet", [(1 << 40, AT, 200, json.dumps([event]))], "0.parquet", 0)
+    spark.createDataFrame([], EVENT_LOG).write.parquet(f"{folder}/raw_events.parquet")
+    assert [(r.activity_month.month, r.new_users) for r in pages_to_growth_report(spark, folder).collect()] == [(6, 1)]
