@@ -9,11 +9,11 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from tests.streams import land_pages, message, new_folder
+from tests.streams import land_messages, land_pages, message, new_folder
 from tidemark.functions.events import decode_message, event_time
 from tidemark.operators.messages import live_batch_load_counts
 from tidemark.operators.pages import flatten_page_events
-from tidemark.plans import growth, live, storage
+from tidemark.plans import growth, live, records, storage
 from tidemark.plans.pages import pages_to_growth_report, publish_pages, stateful_page_dedup
 from tidemark.schemas import API_PAGES, EVENT_LOG, MESSAGES
 from tidemark.sources.exports import export_csv, read_current_export
@@ -156,6 +156,34 @@ def test_growth_reads_what_the_live_ingest_wrote(spark, sf001):
     assert growth.summary_of_log(log.read()).count() >= growth.monthly_growth_summary(spark, sf001).count()
 
 
+def _land_topic(spark, name):
+    """A folder with an empty log and a topic of more parts than cores, the
+    last of which holds nearly all messages."""
+    folder = new_folder(spark, name)
+    values = [message(str(i), f"user{i % 7}", "2024-06-01T12:00:00Z") for i in range(1000)]
+    files = 3 * spark.sparkContext.defaultParallelism
+    land_messages(f"{folder}/event_messages.parquet", [[v] for v in values[: files - 1]] + [values[files - 1 :]])
+    spark.createDataFrame([], EVENT_LOG).write.parquet(f"{folder}/raw_events.parquet")
+    return folder
+
+
+def _largest_part(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_each_load_of_records_is_dealt_over_the_cores(spark, monkeypatch):
+    folder = _land_topic(spark, "uneven-topic")
+    loads = []
+    monkeypatch.setattr(records, "load_and_publish", lambda messages, *rest: loads.append((messages.count(), _largest_part(messages))))
+    spark.conf.set("spark.sql.files.minPartitionNum", 2 * spark.sparkContext.defaultParallelism)  # as many parts as large files have
+    try:
+        records.contributor_records(spark, folder)
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert [n for n, _ in loads] == [1000]
+    assert loads[0][1] <= 2 * 1000 / spark.sparkContext.defaultParallelism
+
+
 def test_large_page_ids_in_first_appearances(spark):
     folder = new_folder(spark, "large-ids-dedup")
     pages = [(1 << 40, AT, 200, json.dumps([{"id": "a"}, {"id": "b"}])), (5, AT.replace(hour=1), 200, json.dumps([{"id": "b"}, {"id": "c"}]))]

@@ -91,7 +91,9 @@ def number_texts(text: Column | str, keys: list[str]) -> Column:
     numbers, they would be written anew: ``1e3`` as ``1000.0``."""
     number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
     pattern = rf'("(?:{"|".join(keys)})"\s*:\s*)({number})(?=\s*[,}}])'
-    return F.regexp_replace(_col(text).cast("string"), F.lit(pattern), F.lit('$1"$2"'))
+    t = _col(text).cast("string")
+    # most messages hold no number, which is quicker to see than to replace
+    return F.when(t.rlike(r'"\s*:\s*-?[0-9]'), F.regexp_replace(t, F.lit(pattern), F.lit('$1"$2"'))).otherwise(t)
 
 
 def whole_json(text: Column, kind: StructType | ArrayType) -> Column:

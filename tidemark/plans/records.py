@@ -71,5 +71,8 @@ def contributor_records(spark: SparkSession, data_dir: str, folder: str | None =
     quarantine = KeyedTable(spark, f"{folder}/quarantine", QUARANTINE, ["message_id"])
     messages, month = topic(spark, data_dir), month_of("received_at")
     for run, (loaded,) in enumerate(messages.select(month.alias("month")).distinct().orderBy("month").collect()):
-        load_and_publish(messages.where(month == F.lit(loaded)), run, store, quarantine, f"{folder}/reports")
+        # as a range of times, so that files of other months are skipped
+        start, end = (F.add_months(F.lit(loaded).cast("date"), n).cast("timestamp") for n in (0, 1))
+        arrived = messages.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+        load_and_publish(arrived, run, store, quarantine, f"{folder}/reports")
     return store.records()

@@ -17,6 +17,8 @@ from pyspark.errors import AnalysisException
 
 # Rows of one partition value that one task writes, about.
 ROWS_PER_WRITER = 500_000
+# Parts for each core into which a scan of few, uneven parts is dealt.
+PARTS_PER_CORE = 4
 
 
 def table_path(folder: str, name: str) -> str:
@@ -32,13 +34,20 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Rows of a scan that yields fewer partitions than the session has
-    cores (a small file, or one large row group) spread round-robin over
-    that many, so CPU-heavy steps such as JSON decoding run in parallel.
-    Scans of large tables already have more partitions and pass unchanged."""
+    """Rows of a scan spread round-robin, so CPU-heavy steps such as JSON
+    decoding keep every core busy.
+
+    A scan with fewer partitions than the session has cores (a small file, or
+    one large row group) is spread over that many. One with a few for each
+    core is dealt out too: a row group is read whole by one task, so some
+    partitions hold several and others none, and a filter on time may leave
+    rows in few of them. Scans with more partitions pass unchanged."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    parts = df.rdd.getNumPartitions()
+    if parts < cores:
         return df.repartition(cores)
+    if parts < PARTS_PER_CORE * cores:
+        return df.repartition(PARTS_PER_CORE * cores)
     return df
 
 
