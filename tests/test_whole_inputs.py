@@ -184,6 +184,19 @@ def test_each_load_of_records_is_dealt_over_the_cores(spark, monkeypatch):
     assert loads[0][1] <= 2 * 1000 / spark.sparkContext.defaultParallelism
 
 
+def test_messages_are_decoded_before_their_windows_are_replayed(spark, monkeypatch):
+    """The replay's stages run at the same time, so they must find them kept."""
+    folder, replay, kept = _land_topic(spark, "kept-topic"), live.win.replay_timed, []
+
+    def replay_timed(timed):
+        kept.extend(r.numCachedPartitions() == r.numPartitions() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+        return replay(timed)
+
+    monkeypatch.setattr(live.win, "replay_timed", replay_timed)
+    live.replay_windows(spark, folder, live.window_table(spark, folder))
+    assert kept and all(kept)
+
+
 def test_large_page_ids_in_first_appearances(spark):
     folder = new_folder(spark, "large-ids-dedup")
     pages = [(1 << 40, AT, 200, json.dumps([{"id": "a"}, {"id": "b"}])), (5, AT.replace(hour=1), 200, json.dumps([{"id": "b"}, {"id": "c"}]))]

@@ -163,9 +163,13 @@ def live_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_windows(spark: SparkSession, data_dir: str, windows: KeyedTable) -> int:
     """Write the windows a live run over the landed topic emits. The messages
-    are decoded once and kept (memory, then disk) until that is done."""
+    are decoded once and kept (memory, then disk) until that is done.
+
+    The replay reads them in several stages at the same time. A pass of its own
+    decodes them first, else each executor would decode what it doesn't hold."""
     timed = win.timed_messages(topic(spark, data_dir)).drop("message_id", "event_id").persist()
     try:
+        timed.count()
         return windows.insert_if_absent(win.replay_timed(timed), stamp={"computed_at": F.current_timestamp()})
     finally:
         timed.unpersist()
