@@ -170,17 +170,24 @@ def trust(patterns: dict[int, int], rounds: int = 100) -> dict[int, float]:
 
 
 def fit_scorer(features: np.ndarray, good: np.ndarray, ridge: float = 0.02) -> np.ndarray:
-    """Weights (the last one constant) of a ridge regression from features
-    to the likelihood of good text; both classes weigh the same.
+    """Weights (the last one constant) from features to the likelihood of
+    good text, by ridge regression; both classes weigh the same.
 
-    Weights shrink towards nothing, those of bad votes towards ``PRIOR``: so
-    a kind of junk that the corpus lacks is still known by its heuristic."""
-    prior = np.append(np.zeros(FEATURES, np.float32), np.full(len(HEURISTICS), PRIOR, np.float32))
+    Words and shapes learn apart from the bad votes. Together, a vote would
+    explain junk so well that the junk's own words taught nothing. The votes'
+    weights shrink towards ``PRIOR``, all others towards nothing: so a kind of
+    junk that the corpus lacks is still known by its heuristic."""
     share = np.clip(good.mean(), 1e-3, 1 - 1e-3) if len(good) else 0.5
-    weight = good / share + (1 - good) / (1 - share)
-    kernel = features @ features.T + 1.0 + np.diag(ridge / weight)
-    dual = np.linalg.solve(kernel, good - 0.5 - features @ prior)
-    return np.append(prior + dual.astype(np.float32) @ features, dual.sum())
+    penalty = np.diag(ridge / (good / share + (1 - good) / (1 - share)))
+
+    def fit(part: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
+        start = np.full(part.shape[1], prior, np.float32)
+        dual = np.linalg.solve(part @ part.T + 1.0 + penalty, good - 0.5 - part @ start)
+        return start + dual.astype(np.float32) @ part, dual.sum()
+
+    words, constant = fit(features[:, :FEATURES], 0)
+    votes, _ = fit(features[:, FEATURES:], PRIOR)
+    return np.concatenate([words, votes, [constant]])
 
 
 def fit_quality(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
